@@ -7,6 +7,7 @@ Every recommender except the random one excludes games the target has rated.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -65,3 +66,74 @@ SELECT user_id, rank, name, score, support FROM ranked WHERE rank <= {n}"""
 RECOMMEND_NEIGHBORS_SQL = _neighbors_by_id_sql(20, True, 6, 10)
 RECOMMEND_NEIGHBORS_ANY_SUPPORT_SQL = _neighbors_by_id_sql(10, True, 1, 20)
 RECOMMEND_NEIGHBORS_BY_NAME_SQL = _neighbors_by_name_sql(10, False, 1, 20)
+
+
+NMF_COLUMNS = ["user_id", "rank", "item_id", "name", "score"]
+
+
+def recommend_nmf(ratings: DataFrame, games: DataFrame, factors: DataFrame, n: int = 15) -> DataFrame:
+    """Top n unseen catalog games per user by the folded-in model's score.
+
+    The candidate set is the catalog, so ranking happens after restricting to
+    it; catalog games without factors score 0.
+    """
+    from ludex.operators.factorization import fold_in, gather_item_factors, top_scores, user_rows
+    from ludex.operators.matrix import query_vectors
+
+    items = gather_item_factors(factors)
+    cat = catalog(games).select("item_id", "name")
+    cat_ids = np.asarray([r["item_id"] for r in cat.select("item_id").collect()], dtype=np.int64)
+    q = user_rows(query_vectors(ratings))
+    p = fold_in(q, items)
+    seen = ratings.groupBy("user_id").agg(F.collect_set("item_id").alias("keys"))
+    ranked = top_scores(seen, p, items, cat_ids, n)
+    return ranked.join(cat, "item_id", "left").select(*NMF_COLUMNS)
+
+
+def recommend_nmf_profile(
+    ratings: DataFrame, members: DataFrame, games: DataFrame, factors: DataFrame, n: int = 15
+) -> DataFrame:
+    """Top n model scores over the model's games, looked up in the catalog afterwards.
+
+    Ranks are kept, so games missing from the catalog leave gaps.
+    """
+    from ludex.operators.factorization import fold_in, gather_item_factors, top_scores, user_rows
+    from ludex.operators.lookups import user_profiles
+
+    items = gather_item_factors(factors)
+    profiles = user_profiles(ratings, members, games)
+    q = user_rows(
+        profiles.where(F.col("rating").isNotNull())
+        .groupBy("user_id", "item_id")
+        .agg(F.max("rating").cast("long").alias("value"))
+    )
+    p = fold_in(q, items)
+    seen = profiles.groupBy("user_id").agg(F.collect_set("item_id").alias("keys"))
+    ranked = top_scores(seen, p, items, items.ids, n)
+    cat = catalog(games).select("item_id", "name")
+    return ranked.join(cat, "item_id").select(*NMF_COLUMNS)
+
+
+def recommend_random(members: DataFrame, games: DataFrame, n: int = 10, seed: int = 42) -> DataFrame:
+    """n uniform draws with replacement from the catalog per user, by a seeded md5.
+
+    Draw j of user u takes catalog row (first 16 hex digits of
+    md5('seed:u:j') as an unsigned integer) mod C, rows numbered by position.
+    """
+    from ludex.functions.ordering import number_rows
+
+    cat = number_rows(catalog(games).select("item_id", "name", "position"), [F.col("position").asc()], name="row")
+    size = cat.count()
+    if size == 0:
+        return members.sparkSession.createDataFrame([], "user_id long, draw long, item_id long, name string")
+    draws = members.select("user_id").withColumn("draw", F.explode(F.sequence(F.lit(1), F.lit(n)).cast("array<long>")))
+    h = F.md5(F.concat_ws(":", F.lit(str(seed)), F.col("user_id").cast("string"), F.col("draw").cast("string")))
+    # Unsigned 64-bit value of the first 16 hex digits, reduced modulo the
+    # catalog size exactly through a decimal.
+    unsigned = F.conv(F.substring(h, 1, 16), 16, 10).cast("decimal(20,0)")
+    row = F.pmod(unsigned, F.lit(size).cast("decimal(20,0)")).cast("long")
+    picked = draws.withColumn("row", row)
+    # The catalog is fixed-size (bounded), so it may be broadcast to the draws.
+    return picked.join(F.broadcast(cat.select("row", "item_id", "name")), "row").select(
+        "user_id", "draw", "item_id", "name"
+    )
