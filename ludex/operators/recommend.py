@@ -137,3 +137,44 @@ def recommend_random(members: DataFrame, games: DataFrame, n: int = 10, seed: in
     return picked.join(F.broadcast(cat.select("row", "item_id", "name")), "row").select(
         "user_id", "draw", "item_id", "name"
     )
+
+
+def new_user_report(requests: DataFrame, games: DataFrame, factors: DataFrame, n: int = 15) -> DataFrame:
+    """Picks from the saved model and top tags of the matched games, per form request.
+
+    Each request's profile is folded into the fixed item factors (no refit);
+    the top n model games outside the profile are ranked first and looked up
+    in the catalog afterwards, as for known users.
+    """
+    from ludex.operators.factorization import fold_in, gather_item_factors, top_scores, user_rows
+    from ludex.operators.matching import new_user_profiles
+    from ludex.operators.tags import tag_matrix, top_tags
+
+    items = gather_item_factors(factors)
+    profiles = new_user_profiles(requests, games).withColumnRenamed("request_id", "user_id")
+    q = user_rows(profiles.select("user_id", "item_id", F.col("rating").alias("value")))
+    p = fold_in(q, items)
+    seen = profiles.groupBy("user_id").agg(F.collect_set("item_id").alias("keys"))
+    ranked = top_scores(seen, p, items, items.ids, n)
+    cat = catalog(games).select("item_id", "name")
+    picks = ranked.join(cat, "item_id")
+    top = top_tags(tag_matrix(profiles.select("user_id", "item_id", F.col("rating").cast("double")), games))
+
+    def ordered(df: DataFrame, value: str, alias: str) -> DataFrame:
+        return df.groupBy("user_id").agg(
+            F.transform(F.array_sort(F.collect_list(F.struct("rank", value))), lambda s: s[value]).alias(alias)
+        )
+
+    empty = F.array().cast("array<string>")
+    base = profiles.select("user_id").distinct()
+    return (
+        base.join(ordered(picks, "name", "recommendations"), "user_id", "left")
+        .join(ordered(top.where(F.col("column_name") == "categories"), "tag", "top_categories"), "user_id", "left")
+        .join(ordered(top.where(F.col("column_name") == "mechanics"), "tag", "top_mechanics"), "user_id", "left")
+        .select(
+            F.col("user_id").alias("request_id"),
+            F.coalesce("recommendations", empty).alias("recommendations"),
+            F.coalesce("top_categories", empty).alias("top_categories"),
+            F.coalesce("top_mechanics", empty).alias("top_mechanics"),
+        )
+    )
