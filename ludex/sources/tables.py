@@ -48,3 +48,17 @@ class Tables:
         if name not in self._cache:
             self._cache[name] = read_table(self.spark, self.base, name)
         return self._cache[name]
+
+
+def read_table_stream(spark: SparkSession, base: str, name: str, files_per_trigger: int = 1) -> DataFrame:
+    """Read one stored table as a stream: each file becomes part of a micro-batch.
+
+    New Parquet files landing beside the table (matching ``<name>.parquet*``)
+    are picked up in arrival order.
+    """
+    schema = read_table(spark, base, name).schema
+    return (
+        spark.readStream.schema(schema)
+        .option("maxFilesPerTrigger", files_per_trigger)
+        .parquet(table_path(base, name) + "*")
+    )
