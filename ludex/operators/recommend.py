@@ -178,3 +178,14 @@ def new_user_report(requests: DataFrame, games: DataFrame, factors: DataFrame, n
             F.coalesce("top_mechanics", empty).alias("top_mechanics"),
         )
     )
+
+
+RECOMMEND_RANDOM_SQL = """
+WITH cat AS (SELECT item_id, arg_min(name, position) AS name, MIN(position) AS position FROM games GROUP BY item_id),
+num AS (SELECT item_id, name, ROW_NUMBER() OVER (ORDER BY position) - 1 AS row FROM cat),
+c AS (SELECT COUNT(*) AS n FROM num),
+d AS (SELECT m.user_id, j.draw FROM members m, range(1, 11) j(draw))
+SELECT d.user_id, d.draw, num.item_id, num.name
+FROM d CROSS JOIN c
+JOIN num ON num.row = (('0x' || substr(md5('42:' || CAST(d.user_id AS VARCHAR) || ':' || CAST(d.draw AS VARCHAR)), 1, 16))::UBIGINT % c.n)
+"""

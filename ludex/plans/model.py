@@ -133,3 +133,47 @@ def model_roundtrip(spark: SparkSession, base: str, out: str | None = None) -> D
     if params != {"rank": fz.RANK, "alpha": fz.ALPHA}:
         raise ValueError(f"saved parameters read back as {params}")
     return loaded
+
+
+# Sweeps run by the registered fitting jobs.  The solver stops earlier when
+# the projected gradient falls to 1e-4 of its first value; 600 remains the
+# library default of ``fit_nmf``.
+JOB_SWEEPS = 20
+
+
+def nmf_init(spark: SparkSession, base: str) -> DataFrame:
+    """NNDSVD starting factors of the zero-filled rating matrix."""
+    from ludex.operators.training import nndsvd_start
+
+    return nndsvd_start(rating_matrix(Tables(spark, base).game_ratings))
+
+
+def _fit(spark: SparkSession, base: str, sweeps: int):
+    from ludex.operators.training import fit_nmf, nndsvd_start
+
+    x = rating_matrix(Tables(spark, base).game_ratings).persist()
+    start = nndsvd_start(x).checkpoint()
+    users, items, _ = fit_nmf(x, start, max_iter=sweeps)
+    return x, users, items
+
+
+def nmf_fit(spark: SparkSession, base: str, sweeps: int = JOB_SWEEPS) -> DataFrame:
+    """Fitted non-negative factors from the NNDSVD start, as (side, id, features)."""
+    _, users, items = _fit(spark, base, sweeps)
+    return users.select(F.lit("user").alias("side"), F.col("user_id").alias("id"), "features").unionByName(
+        items.select(F.lit("item").alias("side"), F.col("item_id").alias("id"), "features")
+    )
+
+
+def nmf_model_training(spark: SparkSession, base: str, sweeps: int = JOB_SWEEPS, out: str | None = None) -> DataFrame:
+    """Fit, fold every user into the fitted item factors, and save both tables."""
+    x, _, items = _fit(spark, base, sweeps)
+    folder = out or run_folder(spark, "nmf_model_training")
+    item_factors = fz.gather_item_factors(items)
+    users = fz.fold_in(fz.user_rows(x), item_factors)
+    models.save_model(items, folder, rank=fz.RANK, alpha=fz.ALPHA, user_factors=users)
+    saved_items, _ = models.load_model(spark, folder)
+    saved_users = models.load_user_factors(spark, folder)
+    return saved_users.select(F.lit("user").alias("side"), F.col("user_id").alias("id"), "features").unionByName(
+        saved_items.select(F.lit("item").alias("side"), F.col("item_id").alias("id"), "features")
+    )
