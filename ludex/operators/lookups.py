@@ -92,7 +92,7 @@ def lookup_items(games: DataFrame, requests: DataFrame) -> DataFrame:
 
     ``requests`` holds ``(user_id, request_pos, item_id)``.
     """
-    names = catalog(games).select("item_id", "name")
+    names = catalog(games, ["name"]).select("item_id", "name")
     return requests.join(names, "item_id").select("user_id", "request_pos", "item_id", "name")
 
 
@@ -121,7 +121,7 @@ def low_vote_items(games: DataFrame, max_voters: int = 500, n: int = 100) -> Dat
 
 def user_profiles(ratings: DataFrame, members: DataFrame, games: DataFrame) -> DataFrame:
     """Each rating row of a known user for a catalog game, with its tag strings."""
-    cat = catalog(games).select("item_id", "categories", "mechanics")
+    cat = catalog(games, ["categories", "mechanics"]).select("item_id", "categories", "mechanics")
     return (
         ratings.join(members.select("user_id", "user_name"), "user_id")
         .join(cat, "item_id")
@@ -131,7 +131,7 @@ def user_profiles(ratings: DataFrame, members: DataFrame, games: DataFrame) -> D
 
 def user_history(ratings: DataFrame, members: DataFrame, games: DataFrame) -> DataFrame:
     """Each known user's catalog ratings, highest first, item id breaking ties."""
-    names = catalog(games).select("item_id", "name")
+    names = catalog(games, ["name"]).select("item_id", "name")
     rows = ratings.join(members.select("user_id", "user_name"), "user_id").join(names, "item_id")
     ranked = rank_within(rows, ["user_id"], [F.col("rating").desc_nulls_last(), F.col("item_id").asc()])
     return ranked.select("user_id", "user_name", "rank", "item_id", "name", "rating")

@@ -26,7 +26,7 @@ MAX_TITLES = 2_000_000
 
 def title_table(games: DataFrame) -> DataFrame:
     """Distinct catalog titles, each with the lowest position and its game id."""
-    cat = catalog(games).where(F.col("name").isNotNull())
+    cat = catalog(games, ["name"]).where(F.col("name").isNotNull())
     return cat.groupBy("name").agg(F.min_by(F.struct("position", "item_id"), "position").alias("t")).select(
         "name", F.col("t.position").alias("position"), F.col("t.item_id").alias("item_id")
     )

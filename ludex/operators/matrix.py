@@ -51,8 +51,15 @@ def query_vectors(ratings: DataFrame) -> DataFrame:
     )
 
 
-def catalog(games: DataFrame) -> DataFrame:
-    """The catalog: one row per item_id, the games row with the lowest position."""
+def catalog(games: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """The catalog: one row per item_id, the games row with the lowest position.
+
+    Naming ``columns`` projects the scan to item_id, position and those
+    columns before the aggregation, so only they are read.
+    """
+    if columns is not None:
+        keep = ["item_id", "position"] + [c for c in columns if c not in ("item_id", "position")]
+        games = games.select(*keep)
     cols = [c for c in games.columns if c != "item_id"]
     first = F.min_by(F.struct(*cols), "position").alias("__row")
     return games.groupBy("item_id").agg(first).select("item_id", "__row.*").select(*games.columns)

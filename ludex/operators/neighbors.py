@@ -88,7 +88,7 @@ def candidate_stats_by_name(
 ) -> DataFrame:
     """The same per (target, title), pooling catalog games that share a title."""
     s = candidate_support(neighbors, ratings, skip_first)
-    names = catalog(games).select("item_id", "name")
+    names = catalog(games, ["name"]).select("item_id", "name")
     return (
         s.join(names, "item_id")
         .groupBy("user_id", "name")

@@ -35,7 +35,7 @@ def recommend_from_neighbors(
         return ranked.select(*RECOMMEND_BY_NAME_COLUMNS)
     stats = candidate_stats(neighbors, ratings, skip_first, min_support)
     ranked = top_n(stats.withColumnRenamed("mean", "score"), ["user_id"], by_score("score", "item_id"), n)
-    names = catalog(games).select("item_id", "name")
+    names = catalog(games, ["name"]).select("item_id", "name")
     return ranked.join(names, "item_id", "left").select(*RECOMMEND_NEIGHBORS_COLUMNS)
 
 
@@ -81,7 +81,7 @@ def recommend_nmf(ratings: DataFrame, games: DataFrame, factors: DataFrame, n: i
     from ludex.operators.matrix import query_vectors
 
     items = gather_item_factors(factors)
-    cat = catalog(games).select("item_id", "name")
+    cat = catalog(games, ["name"]).select("item_id", "name")
     cat_ids = np.asarray([r["item_id"] for r in cat.select("item_id").collect()], dtype=np.int64)
     q = user_rows(query_vectors(ratings))
     p = fold_in(q, items)
@@ -110,7 +110,7 @@ def recommend_nmf_profile(
     p = fold_in(q, items)
     seen = profiles.groupBy("user_id").agg(F.collect_set("item_id").alias("keys"))
     ranked = top_scores(seen, p, items, items.ids, n)
-    cat = catalog(games).select("item_id", "name")
+    cat = catalog(games, ["name"]).select("item_id", "name")
     return ranked.join(cat, "item_id").select(*NMF_COLUMNS)
 
 
@@ -122,7 +122,7 @@ def recommend_random(members: DataFrame, games: DataFrame, n: int = 10, seed: in
     """
     from ludex.functions.ordering import number_rows
 
-    cat = number_rows(catalog(games).select("item_id", "name", "position"), [F.col("position").asc()], name="row")
+    cat = number_rows(catalog(games, ["name"]).select("item_id", "name", "position"), [F.col("position").asc()], name="row")
     size = cat.count()
     if size == 0:
         return members.sparkSession.createDataFrame([], "user_id long, draw long, item_id long, name string")
@@ -156,7 +156,7 @@ def new_user_report(requests: DataFrame, games: DataFrame, factors: DataFrame, n
     p = fold_in(q, items)
     seen = profiles.groupBy("user_id").agg(F.collect_set("item_id").alias("keys"))
     ranked = top_scores(seen, p, items, items.ids, n)
-    cat = catalog(games).select("item_id", "name")
+    cat = catalog(games, ["name"]).select("item_id", "name")
     picks = ranked.join(cat, "item_id")
     top = top_tags(tag_matrix(profiles.select("user_id", "item_id", F.col("rating").cast("double")), games))
 

@@ -62,7 +62,7 @@ def repair(tags: Column) -> Column:
 
 def tag_vocabulary(games: DataFrame) -> DataFrame:
     """Distinct tags of each tag column over the catalog, with game counts and rank."""
-    cat = catalog(games)
+    cat = catalog(games, list(TAG_COLUMNS))
     stacked = ", ".join(f"'{c}', `{c}`" for c in TAG_COLUMNS)
     long = cat.selectExpr("item_id", f"stack({len(TAG_COLUMNS)}, {stacked}) AS (column_name, s)")
     tags = long.select("column_name", "item_id", F.explode(F.array_distinct(split_tags(F.col("s")))).alias("tag"))
@@ -75,7 +75,7 @@ def tag_vocabulary(games: DataFrame) -> DataFrame:
 
 def repair_tags(games: DataFrame, columns=PROFILE_TAG_COLUMNS) -> DataFrame:
     """Repaired tag list of each catalog game for each requested column."""
-    cat = catalog(games)
+    cat = catalog(games, list(columns))
     stacked = ", ".join(f"'{c}', `{c}`" for c in columns)
     long = cat.selectExpr("item_id", f"stack({len(columns)}, {stacked}) AS (column_name, s)")
     return long.select("item_id", "column_name", repair(split_tags(F.col("s"))).alias("tags"))
@@ -83,7 +83,7 @@ def repair_tags(games: DataFrame, columns=PROFILE_TAG_COLUMNS) -> DataFrame:
 
 def _game_tags(games: DataFrame) -> DataFrame:
     """(item_id, column_name, tag) for categories and mechanics, each tag once per game."""
-    cat = catalog(games)
+    cat = catalog(games, list(PROFILE_TAG_COLUMNS))
     stacked = ", ".join(f"'{c}', `{c}`" for c in PROFILE_TAG_COLUMNS)
     long = cat.selectExpr("item_id", f"stack({len(PROFILE_TAG_COLUMNS)}, {stacked}) AS (column_name, s)")
     return long.where(F.col("s").isNotNull()).select(
