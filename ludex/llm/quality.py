@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from ludex.llm.frames import SPACE_CHARS, SPACE_CLASS, bind, stored
 
 WINDOW = 8
+#: How often a rule is right about good and about bad documents: before any is counted, and at least and at most.
+START = (0.998, 0.3)
+GOOD_RANGE, BAD_RANGE = (0.998, 0.9999), (0.2, 0.5)
 
 
 def _without(text: Column, letters: str) -> Column:
@@ -77,7 +80,7 @@ def votes() -> dict[str, Column]:
         "length": _rule(F.col("n_words"), (50, top), (20, top)),
         "word_length": _rule(share("word_chars"), (3, 10), (2, 15)),
         "symbols": _rule(share("n_symbols"), (0, 0.05), (0, 0.2)),
-        "lines": _rule(F.col("n_dup_lines") / F.when(F.col("n_lines") > 1, F.col("n_lines")), (0, 0.1), (0, 0.3)),
+        "lines": _rule(F.col("n_dup_lines") / F.when(F.col("n_lines") > 1, F.col("n_lines")), (0, 0.1), (0, 0.5)),
         "repeats": _rule(share("n_repeat_words"), (0, 0.1), (0, 0.3)),
         "variety": _rule(F.when(F.col("n_words") >= 50, share("n_distinct")), (0.2, 1), (0.1, 1)),
         "capitals": _rule(F.col("n_capitals") / F.when(F.col("word_chars") > 0, F.col("word_chars")), (0, 0.2), (0, 0.5)),
@@ -101,9 +104,11 @@ def estimate_rules(patterns: DataFrame, rules: list[str], turns: int = 50) -> tu
     """How often each rule is right about good and about bad documents, and the share of good ones.
 
     ``patterns`` counts (``n``) each combination of votes, so it has at most 3 rows to the power of the rules.  Every
-    rule starts as right four times in five, counts as if seen so on 1 % of the documents, and never ends below even chance.
+    rule starts as ``START`` and counts as if seen so on 0.1 % of the documents.  The limits of the rules are set so that good
+    documents hardly ever fail one.  No rule sees every kind of bad document, so none is taken to be right about more than
+    half of them; otherwise the most common kind would pass for the only one.
     """
-    model, prior = {r: (0.8, 0.8) for r in rules}, 0.8
+    model, prior = {r: START for r in rules}, 0.8
     for _ in range(turns):
         good = F.col("n") * _probability(_log_odds(model, prior))
         bad = F.col("n") - good
@@ -113,9 +118,11 @@ def estimate_rules(patterns: DataFrame, rules: list[str], turns: int = 50) -> tu
         got = {k: v or 0.0 for k, v in patterns.agg(*sums).first().asDict().items()}
         if not got["all"]:
             break
-        held, limit = 0.01 * got["all"], lambda x: min(max(x, 0.5), 0.999)
-        new = {r: (limit((got[f"{r}_g1"] + 0.8 * held) / (got[f"{r}_g0"] + got[f"{r}_g1"] + held)),
-                   limit((got[f"{r}_b0"] + 0.8 * held) / (got[f"{r}_b0"] + got[f"{r}_b1"] + held))) for r in rules}
+        held, new = 0.001 * got["all"], {}
+        for r in rules:
+            right = [(got[f"{r}_{k}{v}"] + start * held) / (got[f"{r}_{k}0"] + got[f"{r}_{k}1"] + held)
+                     for k, v, start in (("g", 1, START[0]), ("b", 0, START[1]))]
+            new[r] = tuple(min(max(x, low), high) for x, (low, high) in zip(right, (GOOD_RANGE, BAD_RANGE)))
         change = max(abs(a - b) for r in rules for a, b in zip(new[r], model[r]))
         model, prior = new, min(max(got["good"] / got["all"], 0.01), 0.99)
         if change < 1e-4:

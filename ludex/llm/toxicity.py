@@ -161,6 +161,13 @@ def evidence(presence: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
     return out.astype(np.float32)
 
 
+def _own_rows(inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Windows of inputs as rows and places; places without evidence share the last row."""
+    n = len(inputs) * WINDOW
+    rows = np.concatenate([inputs.reshape(n, INPUTS), np.zeros((1, INPUTS), np.float32)])
+    return rows, np.where(inputs.any(axis=2), np.arange(n).reshape(-1, WINDOW), n)
+
+
 def train(texts: list[str | None], labels: np.ndarray, positive_share: float, turns: int = 4, steps: int = 150) -> tuple[np.ndarray, Network]:
     """Evidence tables and network from labelled texts.
 
@@ -193,23 +200,19 @@ def train(texts: list[str | None], labels: np.ndarray, positive_share: float, tu
         return tables, Network()
     doc, inputs = np.concatenate(docs), np.stack(inputs)
     n = len(inputs)
-    # Each place of each window becomes a row of its own; blank places share the last row.
-    rows = np.concatenate([inputs.reshape(n * WINDOW, INPUTS), np.zeros((1, INPUTS), np.float32)])
-    blank = ~inputs.any(axis=2)
-    place = np.where(blank, n * WINDOW, np.arange(n * WINDOW).reshape(n, WINDOW))
     scores = inputs.max(axis=(1, 2))
     net, r = Network(), np.random.default_rng(1)
     moments = {k: [np.zeros_like(v), np.zeros_like(v)] for k, v in net.p.items()}
     step = 0
     for turn in range(turns):
         if turn:
-            scores = np.concatenate([net.forward(rows, place[i : i + 20_000]) for i in range(0, n, 20_000)])
+            scores = np.concatenate([net.forward(*_own_rows(inputs[i : i + 8_192])) for i in range(0, n, 8_192)])
         order = np.lexsort((scores, doc))
         top = order[np.append(doc[order][1:] != doc[order][:-1], True)]
         for _ in range(steps):
             pick = r.choice(top, min(256, len(top)), replace=False)
             step += 1
-            for k, g in net.gradients(rows, place[pick], labels[doc[pick]]).items():
+            for k, g in net.gradients(*_own_rows(inputs[pick]), labels[doc[pick]]).items():
                 m = moments[k]
                 m[0] = 0.9 * m[0] + 0.1 * g
                 m[1] = 0.99 * m[1] + 0.01 * g * g
@@ -240,7 +243,7 @@ def _scorer(shared, blank_score: float) -> Callable:
     return run
 
 
-def toxicity_scores(docs: DataFrame, labels: DataFrame, sample: int = 6_000) -> DataFrame:
+def toxicity_scores(docs: DataFrame, labels: DataFrame, sample: int = 3_000) -> DataFrame:
     """Score every text of ``docs`` (``doc_id``, ``text``) between 0 and 1, after learning from ``labels``.
 
     ``labels`` has ``doc_id`` and ``toxic`` (0, 1 or null) of the documents to learn from.  At most ``sample``
