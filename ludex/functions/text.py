@@ -39,7 +39,8 @@ def is_blank(c: Column) -> Column:
 def parse_decimal(c: Column) -> Column:
     """Text read as a finite double after trimming; null for N/A, NaN or junk."""
     t = trim_white(c)
-    return F.when(F.regexp_like(t, F.lit(_DECIMAL)), t.try_cast("double"))
+    value = t.try_cast("double")
+    return F.when(F.regexp_like(t, F.lit(_DECIMAL)) & (F.abs(value) < float("inf")), value)
 
 
 def parse_whole(c: Column) -> Column:

@@ -266,9 +266,3 @@ def reconstruction_error(x_rows: DataFrame, user_factors: DataFrame, items: Item
         F.sum("sq").alias("sq"), F.sum("cross").alias("cross"), F.sum("quad").alias("quad")
     )
     return sums.select(F.sqrt(F.greatest(F.lit(0.0), F.col("sq") - 2 * F.col("cross") + F.col("quad"))).alias("error"))
-
-
-def factor_table(spark: SparkSession, ids: np.ndarray, matrix: np.ndarray, id_col: str = "item_id") -> DataFrame:
-    """A factor DataFrame ``(id, features)`` from NumPy arrays (driver-sized only)."""
-    pdf = pd.DataFrame({id_col: ids.astype(np.int64), "features": list(matrix.astype(np.float64))})
-    return spark.createDataFrame(pdf, f"{id_col} long, features array<double>")

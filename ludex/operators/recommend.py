@@ -166,7 +166,8 @@ def new_user_report(requests: DataFrame, games: DataFrame, factors: DataFrame, n
         )
 
     empty = F.array().cast("array<string>")
-    base = profiles.select("user_id").distinct()
+    # Every submission gets an answer, also one without a usable slot.
+    base = requests.select(F.col("request_id").alias("user_id")).distinct()
     return (
         base.join(ordered(picks, "name", "recommendations"), "user_id", "left")
         .join(ordered(top.where(F.col("column_name") == "categories"), "tag", "top_categories"), "user_id", "left")

@@ -119,7 +119,7 @@ def nndsvd_start(x: DataFrame, rank: int = RANK) -> DataFrame:
     w = u_rows.mapInPandas(w_rows, "row long, features array<double>").join(users, "row")
     item_pdf = items.toPandas().sort_values("col")
     h_df = spark.createDataFrame(
-        pd.DataFrame({"id": item_pdf["item_id"].to_numpy(), "features": list(h[item_pdf["col"].to_numpy()])}),
+        pd.DataFrame({"id": item_pdf["item_id"].to_numpy(), "features": h[item_pdf["col"].to_numpy()].tolist()}),
         "id long, features array<double>",
     )
     return w.select(F.lit("user").alias("side"), F.col("user_id").alias("id"), "features").unionByName(
@@ -223,5 +223,5 @@ def fit_nmf(
         if violation_init == 0 or violation / violation_init <= tol:
             break
     users = state.select("user_id", F.col("w").alias("features"))
-    items = spark.createDataFrame(pd.DataFrame({"item_id": ids, "features": list(h)}), "item_id long, features array<double>")
+    items = spark.createDataFrame(pd.DataFrame({"item_id": ids, "features": h.tolist()}), "item_id long, features array<double>")
     return users, items, sweeps

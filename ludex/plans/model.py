@@ -135,12 +135,6 @@ def model_roundtrip(spark: SparkSession, base: str, out: str | None = None) -> D
     return loaded
 
 
-# Sweeps run by the registered fitting jobs.  The solver stops earlier when
-# the projected gradient falls to 1e-4 of its first value; 600 remains the
-# library default of ``fit_nmf``.
-JOB_SWEEPS = 20
-
-
 def nmf_init(spark: SparkSession, base: str) -> DataFrame:
     """NNDSVD starting factors of the zero-filled rating matrix."""
     from ludex.operators.training import nndsvd_start
@@ -157,7 +151,7 @@ def _fit(spark: SparkSession, base: str, sweeps: int):
     return x, users, items
 
 
-def nmf_fit(spark: SparkSession, base: str, sweeps: int = JOB_SWEEPS) -> DataFrame:
+def nmf_fit(spark: SparkSession, base: str, sweeps: int = 600) -> DataFrame:
     """Fitted non-negative factors from the NNDSVD start, as (side, id, features)."""
     _, users, items = _fit(spark, base, sweeps)
     return users.select(F.lit("user").alias("side"), F.col("user_id").alias("id"), "features").unionByName(
@@ -165,7 +159,7 @@ def nmf_fit(spark: SparkSession, base: str, sweeps: int = JOB_SWEEPS) -> DataFra
     )
 
 
-def nmf_model_training(spark: SparkSession, base: str, sweeps: int = JOB_SWEEPS, out: str | None = None) -> DataFrame:
+def nmf_model_training(spark: SparkSession, base: str, sweeps: int = 600, out: str | None = None) -> DataFrame:
     """Fit, fold every user into the fitted item factors, and save both tables."""
     x, _, items = _fit(spark, base, sweeps)
     folder = out or run_folder(spark, "nmf_model_training")

@@ -45,8 +45,10 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         sc.setCheckpointDir(configured)
-    else:
+    elif sc.master.startswith("local") and not sc.master.startswith("local-cluster"):
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="ludex-ckpt-"))
+    else:
+        raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
     return sc.getCheckpointDir()
 
 
@@ -63,15 +65,6 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{store_root(spark)}/{job}/{uuid.uuid4().hex}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python code can list a local folder."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)
-
-
 _SHIPPED: set[int] = set()
 
 

@@ -25,8 +25,9 @@ MEMBERS_SCHEMA = "user_id long, user_name string, num_ratings long"
 # text with nullValue, so nullValue must be text that cannot occur (a NUL) for
 # the two to stay apart.
 _READ = {"multiLine": "true", "escape": '"', "quote": '"', "mode": "PERMISSIVE", "nullValue": "\u0000"}
-# Written so that '' and null stay apart: null is an empty field, '' is "".
-_WRITE = {"escape": '"', "quote": '"'}
+# Written so that '' and null stay apart (null is an empty field, '' is "") and so
+# that white space around a value stays.
+WRITE_OPTIONS = {"escape": '"', "quote": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def read_catalog_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -54,12 +55,12 @@ def append_rating_log(rows: DataFrame, path: str) -> None:
 
     Appending is not idempotent: appending the same rows twice stores them twice.
     """
-    rows.select("item_id", "user_name", "rating", "comment").write.mode("append").options(**_WRITE).csv(path)
+    rows.select("item_id", "user_name", "rating", "comment").write.mode("append").options(**WRITE_OPTIONS).csv(path)
 
 
 def write_snapshot(df: DataFrame, path: str) -> None:
     """Replace whatever ``path`` held with ``df`` as a headed CSV folder."""
-    df.write.mode("overwrite").options(**_WRITE).csv(path, header=True)
+    df.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path, header=True)
 
 
 def read_snapshot(spark: SparkSession, path: str, schema: str) -> DataFrame:

@@ -34,7 +34,7 @@ def progress_state(facts: DataFrame) -> DataFrame:
     """Aggregate per batch; valid on a batch table or a stream."""
     return facts.groupBy("batch_id").agg(
         F.max("page1_total").alias("t"),
-        F.array_distinct(F.collect_list(F.when(F.col("usable"), F.col("page")))).alias("done"),
+        F.collect_set(F.when(F.col("usable"), F.col("page"))).alias("done"),
         F.count_if(F.col("failed")).alias("failed_fetches"),
         F.max("fetched_at").alias("last_fetched_at"),
     )
@@ -43,12 +43,12 @@ def progress_state(facts: DataFrame) -> DataFrame:
 def progress_view(state: DataFrame) -> DataFrame:
     """Expected, done and owed pages per batch from the aggregated state."""
     expected = F.greatest(F.lit(1), page_count(F.coalesce(F.col("t"), F.lit(0))))
-    done = F.size(F.filter("done", lambda p: p <= expected))
+    expected_done = F.size(F.filter("done", lambda p: p <= expected))
     return state.select(
         "batch_id",
         expected.cast("long").alias("expected_pages"),
-        done.cast("long").alias("done_pages"),
-        (expected - done).cast("long").alias("owed_pages"),
+        F.size("done").cast("long").alias("done_pages"),
+        (expected - expected_done).cast("long").alias("owed_pages"),
         F.col("failed_fetches").cast("long"),
         "last_fetched_at",
     )
