@@ -31,8 +31,9 @@ NOTICES = {
 }
 PIECE, WINDOW = 8, 16
 STRIDE = WINDOW - PIECE
-VALUES = 24
-_SEEDS = [int(s) for s in seeds(VALUES, 23).view("int64")]
+#: Each order gives two MinHash values, its lowest and its highest shingle.
+ORDERS = 12
+_SEEDS = [int(s) for s in seeds(ORDERS, 23).view("int64")]
 
 
 def _words(text: Column) -> Column:
@@ -52,12 +53,21 @@ def _ordered(shingles: Column, seed: int) -> Column:
     return F.transform(shingles, lambda h: h.bitwiseXOR(F.lit(seed)))
 
 
+def _ends(ordered: Column) -> Column:
+    return F.array(F.array_min(ordered), F.array_max(ordered))
+
+
+def _values(shingles: Column) -> Column:
+    """All MinHash values of a set of shingles."""
+    return F.flatten(F.array(*[_ends(_ordered(shingles, s)) for s in _SEEDS]))
+
+
 def _matching_windows(shingles: Column, known: list[int]) -> Column:
     """First word of every window that shares a MinHash value with a piece."""
     orders = F.array(*[_ordered(shingles, s) for s in _SEEDS])
     starts = F.sequence(F.lit(0), F.greatest(F.size(shingles) - 1, F.lit(0)), F.lit(STRIDE))
     return bind(orders, lambda o: F.filter(starts, lambda i: F.exists(
-        o, lambda order: F.array_min(F.slice(order, i + 1, WINDOW - 1)).isin(known))))
+        o, lambda order: F.exists(bind(F.slice(order, i + 1, WINDOW - 1), _ends), lambda value: value.isin(known)))))
 
 
 def find_licenses(docs: DataFrame, notices: Mapping[str, str] = NOTICES, share: float = 0.8) -> DataFrame:
@@ -73,14 +83,14 @@ def find_licenses(docs: DataFrame, notices: Mapping[str, str] = NOTICES, share:
     steps = F.sequence(F.lit(1), F.greatest(F.col("length") - PIECE + 1, F.lit(1)), F.lit(PIECE // 2))
     pieces = table.select("license", F.explode(F.concat(steps, F.array(F.greatest(F.col("length") - PIECE + 1, F.lit(1))))).alias("at"), "words")
     pieces = pieces.select("license", _shingles(F.slice("words", F.col("at"), PIECE)).alias("piece"))
-    keys = pieces.select("license", F.explode(F.array(*[F.array_min(_ordered(F.col("piece"), s)) for s in _SEEDS])).alias("key")).distinct()
+    keys = pieces.select("license", F.explode(_values(F.col("piece"))).alias("key")).distinct()
     known = [r["key"] for r in keys.select("key").distinct().collect()]
 
     read = docs.select(F.col("doc_id").cast("long").alias("doc_id"), bind(_words(F.col("text").cast("string")), lambda w: _shingles(w)).alias("shingles"))
     found = read.select("doc_id", bind(F.col("shingles"), lambda s: F.struct(_matching_windows(s, known).alias("starts"), s.alias("shingles"))).alias("m"))
     places = found.where(F.size("m.starts") > 0).select("doc_id", F.explode("m.starts").alias("start"), F.col("m.shingles").alias("shingles"))
     places = places.select("doc_id", "start", "shingles", F.slice("shingles", F.col("start") + 1, WINDOW - 1).alias("window"))
-    places = places.withColumn("key", F.explode(F.array(*[F.array_min(_ordered(F.col("window"), s)) for s in _SEEDS])))
+    places = places.withColumn("key", F.explode(_values(F.col("window"))))
     likely = places.join(F.broadcast(keys), "key").join(F.broadcast(table.drop("words")), "license")
     begin = F.greatest(F.col("start") - F.col("length"), F.lit(0))
     around = F.slice("shingles", begin + 1, F.col("start") - begin + WINDOW - 1 + F.col("length"))
