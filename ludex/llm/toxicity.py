@@ -30,7 +30,7 @@ _BLANKS = bytes(0x20 if b in b" \t\n\x0b\x0c\r" else b for b in range(256))
 
 
 def _slots(values: np.ndarray) -> np.ndarray:
-    return ((values * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - SLOTS)).astype(np.int64)
+    return ((values * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - SLOTS)).astype(np.int32)
 
 
 class Words:
@@ -150,14 +150,14 @@ class Network:
         return grad
 
 
-def evidence(presence: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
-    """Smoothed log-odds of the positive label for each table slot, from the slots present in each document."""
-    counts = [np.zeros(1 << SLOTS, dtype=np.float32) for _ in range(2)]
-    for slots, label in zip(presence, labels):
-        counts[int(label)][slots] += 1
-    share = max(1, labels.sum()) / max(1, len(labels) - labels.sum())
+def evidence(counts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Smoothed log-odds of the positive label for each table slot.
+
+    ``counts`` holds the documents of each label that have the slot, ``sizes`` all documents of each label.
+    """
+    share = max(1, sizes[1]) / max(1, sizes[0])
     out = np.log(counts[1] + share) - np.log(counts[0] + 1) - np.log(share)
-    out[0] = 0
+    out[:, 0] = 0
     return out.astype(np.float32)
 
 
@@ -175,30 +175,34 @@ def train(texts: list[str | None], labels: np.ndarray, positive_share: float, tu
     the share of positive documents where the scores will be used.
     """
     labels = np.asarray(labels, dtype=np.float32)
-    parts = list(runs(texts))
-    presence: list[list[np.ndarray]] = [[] for _ in range(INPUTS)]
-    for _, words in parts:
-        for first, count in zip(words.first, words.count):
-            presence[0].append(np.unique(words.word[first : first + count]))
-            for k, slots in enumerate(words.grams or [np.empty(0, np.int64)] * len(GRAMS), 1):
-                a, b = (words.segments[first], None if first + count == len(words.word) else words.segments[first + count]) if count else (0, 0)
-                presence[k].append(np.unique(slots[a:b]))
     half = np.arange(len(labels)) % 2
-    crossed = []
-    for side in (0, 1):
-        other = np.flatnonzero(half != side)
-        crossed.append(np.stack([evidence([p[i] for i in other], labels[other]) for p in presence]))
-    tables = np.stack([evidence(p, labels) for p in presence])
+    counts = np.zeros((2, 2, INPUTS, 1 << SLOTS), dtype=np.float32)
+    for first, words in runs(texts):
+        for i, (start, count) in enumerate(zip(words.first, words.count), first):
+            if count:
+                mine, stop = counts[half[i], int(labels[i])], start + count
+                mine[0][np.unique(words.word[start:stop])] += 1
+                a, b = words.segments[start], words.segments[stop] if stop < len(words.word) else None
+                for k, slots in enumerate(words.grams, 1):
+                    mine[k][np.unique(slots[a:b])] += 1
+    sizes = np.array([[np.sum((half == side) & (labels == label)) for label in (0, 1)] for side in (0, 1)])
+    crossed = [evidence(counts[1 - side], sizes[1 - side]) for side in (0, 1)]
+    tables = evidence(counts.sum(axis=0), sizes.sum(axis=0))
+    del counts
 
     docs, inputs = [], []
-    for first, words in parts:
+    for first, words in runs(texts):
         own = [words.inputs(t) for t in crossed]
         doc, place = words.windows()
+        side = half[doc + first]
+        part = np.empty((*place.shape, INPUTS), dtype=np.float32)
+        for k in (0, 1):
+            part[side == k] = own[k][place[side == k]]
         docs.append(doc + first)
-        inputs += [own[half[d + first]][row] for d, row in zip(doc, place)]
+        inputs.append(part)
     if not docs or not sum(map(len, docs)):
         return tables, Network()
-    doc, inputs = np.concatenate(docs), np.stack(inputs)
+    doc, inputs = np.concatenate(docs), np.concatenate(inputs)
     n = len(inputs)
     scores = inputs.max(axis=(1, 2))
     net, r = Network(), np.random.default_rng(1)
