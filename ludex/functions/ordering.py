@@ -20,16 +20,16 @@ _PID = "__pid"
 _LOCAL = "__local"
 
 
-def _partitions_for(df: DataFrame, rows_per_partition: int) -> int:
-    n = df.count()
-    return max(1, min(4096, -(-n // rows_per_partition)))
-
-
 def _range_sorted(df: DataFrame, order: Sequence[Column], rows_per_partition: int) -> DataFrame:
-    """Range-partition and sort ``df`` by ``order``, materialised once."""
+    """Range-partition and sort ``df`` by ``order``, materialised.
+
+    The input is stored first, so that counting it, sampling its ranges and
+    sorting it run its plan only once.
+    """
     ensure_checkpoint_dir(df.sparkSession)
-    parts = _partitions_for(df, rows_per_partition)
-    sorted_df = df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+    once = df.checkpoint(eager=True)
+    parts = max(1, -(-once.count() // rows_per_partition))
+    sorted_df = once.repartitionByRange(parts, *order).sortWithinPartitions(*order)
     tagged = sorted_df.withColumn(_PID, F.spark_partition_id()).withColumn(
         _LOCAL, F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)
     )
@@ -104,17 +104,32 @@ def rank_within(
     """Number the rows of each group from 1 in ``order``, safe under skew.
 
     A window partitioned by the group sorts a hot group (say one game holding a
-    third of all ratings) inside one task.  Here the rows are numbered in the
-    global order ``group + order`` across range partitions, which split a hot
-    group, and each group's first number is subtracted.
+    third of all ratings) inside one task.  Here range partitions over
+    ``group + order`` split a hot group, and rows are numbered per group inside
+    each partition.  Only the first group of a partition can have started
+    earlier, so one carried count per partition completes the numbers.
     """
     keys = [F.col(g).asc_nulls_first() for g in group] + list(order)
-    numbered = number_rows(df, keys, name="__global", rows_per_partition=rows_per_partition)
-    renamed = [F.col(g).alias(f"__g{i}") for i, g in enumerate(group)]
-    firsts = numbered.groupBy(*group).agg(F.min("__global").alias("__first")).select(*renamed, "__first")
-    cond = [F.col(g).eqNullSafe(F.col(f"__g{i}")) for i, g in enumerate(group)]
+    tagged = _range_sorted(df, keys, rows_per_partition)
+    sizes = tagged.groupBy(_PID, *group).agg(F.min(_LOCAL).alias("__start"), F.count(F.lit(1)).alias("__n"))
+    ends = sizes.select(_PID, "__start", "__n", F.struct(*group).alias("__group")).groupBy(_PID).agg(
+        F.min_by("__group", "__start").alias("__head"),
+        F.max_by(F.struct("__group", "__n"), "__start").alias("__tail"),
+    )
+    heads = ends.select(_PID, F.col("__head").alias("__group"), F.lit(0).cast("long").alias("__n"), F.lit(True).alias("__is_head"))
+    tails = ends.select(_PID, "__tail.__group", "__tail.__n", F.lit(False).alias("__is_head"))
+    earlier = Window.partitionBy("__group").orderBy(_PID).rangeBetween(Window.unboundedPreceding, -1)
+    carried = (
+        heads.union(tails)
+        .withColumn("__carried", F.coalesce(F.sum("__n").over(earlier), F.lit(0)))
+        .where("__is_head")
+        .select(_PID, "__carried")
+    )
+    local = F.row_number().over(Window.partitionBy(_PID, *group).orderBy(_LOCAL)).cast("long")
+    in_head = F.col(_LOCAL) == F.col(name) - 1
     return (
-        numbered.join(firsts, cond)
-        .withColumn(name, F.col("__global") - F.col("__first") + F.lit(1))
-        .drop("__global", "__first", *[f"__g{i}" for i in range(len(group))])
+        tagged.withColumn(name, local)
+        .join(F.broadcast(carried), _PID)
+        .withColumn(name, F.col(name) + F.when(in_head, F.col("__carried")).otherwise(0))
+        .drop(_PID, _LOCAL, "__carried")
     )

@@ -42,6 +42,11 @@ API_SCHEMA = (
     "comment:array<struct<_username:string,_rating:string,_value:string>>>>>,"
     "_corrupt_record string"
 )
+# A document whose root element is followed by white space, comments and instructions only.
+_CLOSED_ROOT = (
+    r"(?s)\A\x{FEFF}?(?:\s++|<\?.*?\?>|<!--.*?-->|<![^>]*>)*+<([\w:.-]++)"
+    r"(?:[^>]*/>|.*</\1\s*>)(?:\s++|<\?.*?\?>|<!--.*?-->)*+\z"
+)
 _XML_OPTIONS = {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": "_corrupt_record",
@@ -123,12 +128,18 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     """Parse API bodies; adds ``doc`` (parsed struct) and ``usable``.
 
     A fetch is usable when its status is 200 and its body is a complete XML
-    document.
+    document, with nothing but white space, comments and instructions after
+    the root element.
     """
     doc = F.from_xml(F.col("xml"), API_SCHEMA, _XML_OPTIONS)
-    parsed = responses.withColumn("doc", doc)
+    # Exploding a one-element array keeps the optimizer from repeating the parse in every later expression.
+    parsed = responses.select("*", F.explode(F.array(doc)).alias("doc"))
     return parsed.withColumn(
-        "usable", (F.col("status") == 200) & F.col("doc").isNotNull() & F.col("doc._corrupt_record").isNull()
+        "usable",
+        (F.col("status") == 200)
+        & F.col("doc").isNotNull()
+        & F.col("doc._corrupt_record").isNull()
+        & F.regexp_like(F.col("xml"), F.lit(_CLOSED_ROOT)),
     )
 
 

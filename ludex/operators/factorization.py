@@ -27,6 +27,8 @@ ALPHA = 0.01
 # Item factors are broadcast to every task; refuse beyond this many values
 # (rows x rank), which is far above a catalog of tens of thousands of games.
 MAX_BROADCAST_VALUES = 50_000_000
+# User-game scores that a task holds in memory at a time.
+SCORES_AT_ONCE = 2_000_000
 
 
 class ItemFactors:
@@ -155,6 +157,13 @@ def user_rows(long_df: DataFrame) -> DataFrame:
     return sparse_rows(long_df, "user_id", "item_id", "value")
 
 
+def _slices(pdf: pd.DataFrame, games: int) -> Iterator[pd.DataFrame]:
+    """Parts of a batch of users, small enough to hold a score of each user for each of ``games`` games."""
+    step = max(1, SCORES_AT_ONCE // max(games, 1))
+    for i in range(0, len(pdf), step):
+        yield pdf.iloc[i : i + step]
+
+
 def scores(user_factors: DataFrame, items: ItemFactors) -> DataFrame:
     """Dot product of every user's factors with every item factor row (long form)."""
     spark = user_factors.sparkSession
@@ -164,18 +173,17 @@ def scores(user_factors: DataFrame, items: ItemFactors) -> DataFrame:
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         factors = bc.value
         for pdf in batches:
-            if pdf.empty:
-                continue
-            p = np.array([np.asarray(v, dtype=np.float64) for v in pdf["features"]])
-            s = p @ factors.q.T
             n_items = len(factors.ids)
-            yield pd.DataFrame(
-                {
-                    "user_id": np.repeat(pdf["user_id"].to_numpy(dtype=np.int64), n_items),
-                    "item_id": np.tile(factors.ids, len(pdf)),
-                    "score": s.reshape(-1),
-                }
-            )
+            for part in _slices(pdf, n_items):
+                p = np.array([np.asarray(v, dtype=np.float64) for v in part["features"]])
+                s = p @ factors.q.T
+                yield pd.DataFrame(
+                    {
+                        "user_id": np.repeat(part["user_id"].to_numpy(dtype=np.int64), n_items),
+                        "item_id": np.tile(factors.ids, len(part)),
+                        "score": s.reshape(-1),
+                    }
+                )
 
     return user_factors.select("user_id", "features").mapInPandas(score, "user_id long, item_id long, score double")
 
@@ -204,26 +212,23 @@ def top_scores(
 
     def rank(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ids, q = bc.value
-        for pdf in batches:
+        if len(ids) == 0:
+            return
+        for part in (part for pdf in batches for part in _slices(pdf, len(ids))):
             out_u, out_r, out_i, out_s = [], [], [], []
-            if pdf.empty or len(ids) == 0:
-                continue
-            p = np.array([np.asarray(v, dtype=np.float64) for v in pdf["features"]])
+            p = np.array([np.asarray(v, dtype=np.float64) for v in part["features"]])
             s = p @ q.T
-            key = np.round(s, 9)
-            for row, (uid, seen) in enumerate(zip(pdf["user_id"], pdf["keys"])):
-                mask = np.ones(len(ids), dtype=bool)
+            for row, (uid, seen) in enumerate(zip(part["user_id"], part["keys"])):
+                free = np.ones(len(ids), dtype=bool)
                 if seen is not None and len(seen):
-                    seen_arr = np.asarray(seen, dtype=np.int64)
-                    idx = np.searchsorted(ids, seen_arr)
-                    ok = idx < len(ids)
-                    idx, seen_arr = idx[ok], seen_arr[ok]
-                    mask[idx[ids[idx] == seen_arr]] = False
-                avail = np.nonzero(mask)[0]
-                if len(avail) == 0:
-                    continue
-                order = np.lexsort((ids[avail], -key[row, avail]))[:n]
-                chosen = avail[order]
+                    free[np.isin(ids, np.asarray(seen, dtype=np.int64))] = False
+                avail = np.flatnonzero(free)
+                key = np.round(s[row, avail], 9)
+                if len(avail) > n:
+                    # Every game that ties with the n-th best stays, so that ids decide among them.
+                    near = key >= np.partition(key, len(key) - n)[len(key) - n]
+                    avail, key = avail[near], key[near]
+                chosen = avail[np.lexsort((ids[avail], -key))[:n]]
                 out_u.extend([uid] * len(chosen))
                 out_r.extend(range(1, len(chosen) + 1))
                 out_i.extend(ids[chosen].tolist())

@@ -20,9 +20,16 @@ def candidate_users(members: DataFrame, ratings: DataFrame) -> DataFrame:
     return members.select("user_id").union(ratings.select("user_id")).distinct()
 
 
-def cosine_neighbors(ratings: DataFrame, members: DataFrame, k: int = 20, block_size: int = 512) -> DataFrame:
-    """Exact k nearest users of every user with a query vector."""
-    targets = sparse_rows(query_vectors(ratings), "user_id", "item_id", "value")
+def of_users(rows: DataFrame, users: DataFrame | None) -> DataFrame:
+    """Rows of the given ``users`` (``user_id``), or all rows when none are given."""
+    return rows if users is None else rows.join(users.select("user_id"), "user_id", "left_semi")
+
+
+def cosine_neighbors(
+    ratings: DataFrame, members: DataFrame, k: int = 20, block_size: int = 512, users: DataFrame | None = None
+) -> DataFrame:
+    """Exact k nearest users of every user with a query vector, or only of the given ``users``."""
+    targets = sparse_rows(query_vectors(of_users(ratings, users)), "user_id", "item_id", "value")
     rows = sparse_rows(rating_matrix(ratings), "user_id", "item_id", "value")
     cands = candidate_users(members, ratings).join(rows, "user_id", "left").select(
         "user_id",

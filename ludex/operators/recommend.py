@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ludex.operators.matrix import catalog
-from ludex.operators.neighbors import candidate_stats, candidate_stats_by_name
+from ludex.operators.neighbors import candidate_stats, candidate_stats_by_name, of_users
 from ludex.operators.ranking import by_score, top_n
 
 RECOMMEND_NEIGHBORS_COLUMNS = ["user_id", "rank", "item_id", "name", "score", "support"]
@@ -71,8 +71,10 @@ RECOMMEND_NEIGHBORS_BY_NAME_SQL = _neighbors_by_name_sql(10, False, 1, 20)
 NMF_COLUMNS = ["user_id", "rank", "item_id", "name", "score"]
 
 
-def recommend_nmf(ratings: DataFrame, games: DataFrame, factors: DataFrame, n: int = 15) -> DataFrame:
-    """Top n unseen catalog games per user by the folded-in model's score.
+def recommend_nmf(
+    ratings: DataFrame, games: DataFrame, factors: DataFrame, n: int = 15, users: DataFrame | None = None
+) -> DataFrame:
+    """Top n unseen catalog games per user, or per given user, by the folded-in model's score.
 
     The candidate set is the catalog, so ranking happens after restricting to
     it; catalog games without factors score 0.
@@ -80,6 +82,7 @@ def recommend_nmf(ratings: DataFrame, games: DataFrame, factors: DataFrame, n: i
     from ludex.operators.factorization import fold_in, gather_item_factors, top_scores, user_rows
     from ludex.operators.matrix import query_vectors
 
+    ratings = of_users(ratings, users)
     items = gather_item_factors(factors)
     cat = catalog(games, ["name"]).select("item_id", "name")
     cat_ids = np.asarray([r["item_id"] for r in cat.select("item_id").collect()], dtype=np.int64)
@@ -91,17 +94,23 @@ def recommend_nmf(ratings: DataFrame, games: DataFrame, factors: DataFrame, n: i
 
 
 def recommend_nmf_profile(
-    ratings: DataFrame, members: DataFrame, games: DataFrame, factors: DataFrame, n: int = 15
+    ratings: DataFrame,
+    members: DataFrame,
+    games: DataFrame,
+    factors: DataFrame,
+    n: int = 15,
+    users: DataFrame | None = None,
 ) -> DataFrame:
     """Top n model scores over the model's games, looked up in the catalog afterwards.
 
-    Ranks are kept, so games missing from the catalog leave gaps.
+    Ranks are kept, so games missing from the catalog leave gaps.  ``users``
+    limits the work to the given ones.
     """
     from ludex.operators.factorization import fold_in, gather_item_factors, top_scores, user_rows
     from ludex.operators.lookups import user_profiles
 
     items = gather_item_factors(factors)
-    profiles = user_profiles(ratings, members, games)
+    profiles = user_profiles(of_users(ratings, users), members, games)
     q = user_rows(
         profiles.where(F.col("rating").isNotNull())
         .groupBy("user_id", "item_id")

@@ -7,7 +7,7 @@ late; the seen keys live in the checkpointed state store and survive restarts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ludex.functions.text import is_blank, parse_whole
@@ -36,15 +36,32 @@ def start_request_intake(requests: DataFrame, sink: str, checkpoint: str, availa
 def start_new_user_reports(
     requests: DataFrame, games: DataFrame, factors: DataFrame, sink: str, checkpoint: str, available_now: bool = True
 ):
-    """Answer the requests of every micro-batch with picks and top tags, appended to ``sink``."""
+    """Answer form requests with picks and top tags as their slots arrive, each time from all slots seen so far.
+
+    ``sink`` gets two growing tables: ``slots``, every slot received, and
+    ``reports``, every answer with the micro-batch that gave it.  Read them with
+    ``read_new_user_reports``: later slots replace an earlier answer, and a
+    batch that runs again after a stop changes nothing.
+    """
     from ludex.operators.recommend import new_user_report
 
     deduped = requests.dropDuplicates(["request_id", "slot"])
 
-    def each(batch: DataFrame, _epoch: int) -> None:
-        report = new_user_report(batch, games, factors)
-        report.write.mode("append").parquet(sink)
+    def each(batch: DataFrame, epoch: int) -> None:
+        batch.withColumn("micro_batch", F.lit(epoch).cast("long")).write.mode("append").parquet(f"{sink}/slots")
+        seen = batch.sparkSession.read.parquet(f"{sink}/slots").where(F.col("micro_batch") <= epoch)
+        due = seen.where(F.col("micro_batch") == epoch).select(F.col("request_id").alias("due")).distinct()
+        slots = seen.join(due, F.col("request_id").eqNullSafe(F.col("due")), "left_semi")
+        report = new_user_report(slots.drop("micro_batch").dropDuplicates(["request_id", "slot"]), games, factors)
+        report.withColumn("micro_batch", F.lit(epoch).cast("long")).write.mode("append").parquet(f"{sink}/reports")
 
     writer = deduped.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
+
+
+def read_new_user_reports(spark: SparkSession, sink: str) -> DataFrame:
+    """The latest answer to each request that ``start_new_user_reports`` wrote to ``sink``."""
+    reports = spark.read.parquet(f"{sink}/reports")
+    answer = F.struct(*[c for c in reports.columns if c != "micro_batch"])
+    return reports.groupBy("request_id").agg(F.max_by(answer, "micro_batch").alias("answer")).select("answer.*")
