@@ -44,7 +44,7 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 def page_archives(spark: SparkSession, folder: str) -> DataFrame:
     """Archive every page, read the archives back, and return the merged capture index."""
-    archives = warc.write_archives(read_table(spark, folder, "pages"))
+    archives = warc.write_archives(read_table(spark, folder, "pages"), compression="gzip")
     return warc.merge_index(warc.read_archives(spark, archives)).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "time", "offset")
 

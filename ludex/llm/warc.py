@@ -7,6 +7,7 @@ global order: ranges of URL keys go to one task each, and the task merges its sl
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 from collections.abc import Iterator
 from urllib.parse import urlsplit
@@ -32,12 +33,15 @@ def _base32_sha1(data: Column) -> Column:
     return F.concat(*letters)
 
 
-def write_archives(pages: DataFrame, revisit_from: int = 0) -> str:
+def write_archives(pages: DataFrame, revisit_from: int = 0, compression: str = "none") -> str:
     """Write one WARC record for each row of ``pages`` (``page_id``, ``url``, ``html``) and return their folder.
 
     Of the pages with equal payloads of at least ``revisit_from`` bytes, the one with the largest id is a response; the
     others are revisits that refer to it and carry no payload.  A null payload is empty, and a null address is left out.
     There is no fetch time in the pages, so the page id counts as seconds since 1970.  A page without an id is not written.
+
+    With ``compression="gzip"`` each file is one gzip stream: it takes a fraction of the disk, but must be unpacked from its
+    start to reach a record.
     """
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"),
                         F.coalesce(F.col("html").cast("string"), F.lit("")).alias("html")).where("page_id IS NOT NULL")
@@ -61,7 +65,8 @@ def write_archives(pages: DataFrame, revisit_from: int = 0) -> str:
     )
     folder = run_folder(pages.sparkSession, "warc")
     # Two line ends close a WARC record, and so they are what separates the lines of these text files.
-    rows.select(record.alias("value")).write.option("lineSep", END).option("maxRecordsPerFile", RECORDS_PER_FILE).text(folder)
+    rows.select(record.alias("value")).write.option("lineSep", END).option("maxRecordsPerFile", RECORDS_PER_FILE).text(
+        folder, compression=compression)
     return folder
 
 
@@ -104,7 +109,7 @@ def _index(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
         for path, content in zip(pdf["path"], pdf["content"]):
             run = []
-            for h, offset, block in records(content):
+            for h, offset, block in records(gzip.decompress(content) if path.endswith(".gz") else content):
                 digest = h["warc-payload-digest"].removeprefix("sha1:")
                 if h["warc-type"] == "response" and base64.b32encode(hashlib.sha1(block).digest()).decode() != digest:
                     raise ValueError(f"{path}: the payload at byte {offset} does not have its digest")
@@ -117,7 +122,10 @@ def _index(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """One index line for each record of the archives, sorted inside each archive; every payload is checked."""
+    """One index line for each record of the archives, sorted inside each archive; every payload is checked.
+
+    ``offset`` is the record's first byte in the archive, after unpacking where that is compressed.
+    """
     files = spark.read.format("binaryFile").load(folder).select("path", "content")
     return python_ready(files).mapInPandas(
         _index, "url_key string, time string, page_id long, url string, record_type string, payload_bytes long, "

@@ -22,10 +22,10 @@ def pages(spark):
     return spark.createDataFrame(rows, "page_id long, url string, html string")
 
 
-@pytest.mark.parametrize("least", [0, 3])
-def test_round_trip(spark, pages, monkeypatch, least):
+@pytest.mark.parametrize("least, compression", [(0, "gzip"), (3, "none")])
+def test_round_trip(spark, pages, monkeypatch, least, compression):
     monkeypatch.setattr(warc, "RECORDS_PER_FILE", 20)
-    got = {r["page_id"]: r for r in warc.merge_index(warc.read_archives(spark, warc.write_archives(pages, least))).collect()}
+    got = {r["page_id"]: r for r in warc.merge_index(warc.read_archives(spark, warc.write_archives(pages, least, compression))).collect()}
     rows = {r["page_id"]: (r["html"] or "").encode() for r in pages.collect()}
     last = {}
     for i in sorted(rows):
