@@ -13,6 +13,7 @@ solves run in Arrow batches through ``mapInPandas``.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -38,7 +39,7 @@ class ItemFactors:
         order = np.argsort(ids, kind="stable")
         self.ids = ids[order].astype(np.int64)
         self.q = matrix[order].astype(np.float64)  # games x rank
-        self.rank = self.q.shape[1] if self.q.ndim == 2 and self.q.size else 0
+        self.rank = self.q.shape[1]
         self.alpha = alpha
         self.gram = self.q.T @ self.q  # rank x rank, without the penalty
 
@@ -71,11 +72,12 @@ def gather_item_factors(factors: DataFrame, alpha: float = ALPHA) -> ItemFactors
     return ItemFactors(ids, mat.reshape(n, rank), alpha)
 
 
-def nnls_batch(gram: np.ndarray, b: np.ndarray, sweeps: int = 2000, tol: float = 1e-13) -> np.ndarray:
+def nnls_batch(gram: np.ndarray, b: np.ndarray, tol: float = 1e-13) -> np.ndarray:
     """Solve min 1/2 p'Gp - b'p subject to p >= 0 for every row of ``b``.
 
     Cyclic coordinate descent, vectorised across rows, until no coordinate
-    moves by more than ``tol`` relative to the solution; then each row is
+    moves by more than ``tol`` relative to the solution, or until the
+    optimality conditions hold to 1e-12 of ``b``; then each row is
     polished by solving exactly on its positive set when the KKT conditions
     hold there.  ``gram`` must be positive definite (alpha > 0 makes it so).
     """
@@ -85,7 +87,7 @@ def nnls_batch(gram: np.ndarray, b: np.ndarray, sweeps: int = 2000, tol: float =
         return p
     diag = np.diag(gram).copy()
     grad = -b.copy()  # G p - b with p = 0
-    for _ in range(sweeps):
+    for sweep in count(1):
         biggest = 0.0
         for t in range(r):
             new = np.maximum(0.0, p[:, t] - grad[:, t] / diag[t])
@@ -97,6 +99,10 @@ def nnls_batch(gram: np.ndarray, b: np.ndarray, sweeps: int = 2000, tol: float =
         scale = max(1.0, float(np.max(np.abs(p))))
         if biggest <= tol * scale:
             break
+        if sweep % 500 == 0:
+            grad = p @ gram - b  # without the rounding of the steps so far
+            if np.max(np.abs(np.where(p > 0, grad, np.minimum(grad, 0.0)))) <= 1e-12 * max(1.0, float(np.max(np.abs(b)))):
+                break
     return _polish(gram, b, p)
 
 

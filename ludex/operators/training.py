@@ -1,4 +1,4 @@
-"""Fitting the factor model: NNDSVD start and distributed coordinate descent.
+"""Fitting the factor model: NNDSVD start and accelerated alternating descent.
 
 Start (Boutsidis and Gallopoulos 2008): the leading singular triplets of the
 zero-filled matrix come from MLlib's distributed SVD (ARPACK over distributed
@@ -6,11 +6,14 @@ Gram-vector products; only the game-side vectors, bounded by the catalog,
 reach the driver).  Each component keeps the stronger of the positive and
 negative parts of its singular vectors.
 
-Fit: cyclic coordinate descent on 1/2 |X - WH|^2 + alpha/2 (|W|^2 + |H|^2)
-(Cichocki and Phan 2009).  One pass over the per-user rows updates W with the
-broadcast H and, in the same pass, emits partial sums of X'W and W'W; those
-are reduced per game (map-side combined), then the game side is updated.
-User state is checkpointed every sweep so the lineage stays bounded.
+Fit: 1/2 |X - WH|^2 + alpha/2 (|W|^2 + |H|^2) is minimised by coordinate
+descent (Cichocki and Phan 2009) on each side in turn.  For a given H every
+user's best factors follow from that user's ratings alone, so a sweep is one
+pass over the stored ratings: each task solves its users and returns only its
+sums of X'W and W'W.  H is then improved from those sums and extrapolated along
+its last step (Ang and Gillis 2019), which halves the number of sweeps.  Nothing
+on the user side is carried from sweep to sweep, so there is no state to
+checkpoint and a lost executor costs the repeat of its tasks in one sweep.
 """
 
 from __future__ import annotations
@@ -23,11 +26,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ludex.functions.ordering import number_rows
-from ludex.operators.blocked import sparse_rows
-from ludex.operators.factorization import ALPHA, RANK, MAX_BROADCAST_VALUES
+from ludex.operators.factorization import ALPHA, MAX_BROADCAST_VALUES, RANK, ItemFactors, fold_in, user_rows
 from ludex.session import ensure_checkpoint_dir, ensure_importable
 
-FACTOR_SIDES_SCHEMA = "side string, id long, features array<double>"
+#: Descent sweeps over the item factors for each pass over the ratings.
+ITEM_SWEEPS = 5
 
 
 def _indexed(x: DataFrame) -> tuple[DataFrame, DataFrame, int]:
@@ -44,7 +47,7 @@ def nndsvd_start(x: DataFrame, rank: int = RANK) -> DataFrame:
 
     Returns ``(side, id, features)`` with side 'user' (W rows) and 'item' (H
     columns); entries below 1e-6 are 0.  Components beyond the matrix rank
-    are zero.
+    are zero.  An empty ``x`` gives no rows.
     """
     from pyspark.mllib.linalg import Vectors
     from pyspark.mllib.linalg.distributed import IndexedRow, IndexedRowMatrix
@@ -54,6 +57,8 @@ def nndsvd_start(x: DataFrame, rank: int = RANK) -> DataFrame:
     rows, items, n = _indexed(x)
     users = number_rows(x.select("user_id").distinct(), [F.col("user_id").asc()], name="row")
     m = users.count()
+    if m == 0:
+        return spark.createDataFrame([], "side string, id long, features array<double>")
     k = max(1, min(rank, n - 1 if n > 1 else 1, m))
     per_user = rows.join(users, "user_id").groupBy("row").agg(
         F.array_sort(F.collect_list(F.struct("col", "value"))).alias("cells")
@@ -139,89 +144,97 @@ def _cd_sweep(p: np.ndarray, gram: np.ndarray, rhs: np.ndarray) -> float:
     return violation
 
 
+def _solve_users(gram: np.ndarray, rhs: np.ndarray) -> np.ndarray:
+    """Best non-negative factors for every row of ``rhs``, to a ten-millionth of the first violation."""
+    w = np.zeros_like(rhs)
+    first = _cd_sweep(w, gram, rhs)
+    while first > 0 and _cd_sweep(w, gram, rhs) > 1e-7 * first:
+        pass
+    return w
+
+
+def _item_sums(rows: DataFrame, ids: np.ndarray, h: np.ndarray, alpha: float) -> tuple[np.ndarray, np.ndarray]:
+    """X'W and W'W for the best W given ``h``, in one pass over the users' ratings."""
+    r = h.shape[1]
+    names = [f"f{j}" for j in range(r)]
+    shared = rows.sparkSession.sparkContext.broadcast((ids, h))
+
+    def sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        item_ids, hh = shared.value
+        gram = hh.T @ hh + alpha * np.eye(r)
+        xtw, wtw = np.zeros_like(hh), np.zeros((r, r))
+        for pdf in batches:
+            cells = [(np.searchsorted(item_ids, keys), np.asarray(vals)) for keys, vals in zip(pdf["keys"], pdf["vals"])]
+            w = _solve_users(gram, np.array([vals @ hh[at] for at, vals in cells]).reshape(-1, r))
+            for (at, vals), user in zip(cells, w):
+                xtw[at] += np.outer(vals, user)
+            wtw += w.T @ w
+        touched = np.flatnonzero(xtw.any(axis=1))
+        # Rows of W'W travel under negative positions.
+        part = pd.DataFrame(np.vstack([xtw[touched], wtw]), columns=names)
+        part.insert(0, "at", np.concatenate([touched, -1 - np.arange(r)]))
+        yield part
+
+    parts = rows.mapInPandas(sums, "at long, " + ", ".join(f"{name} double" for name in names))
+    total = parts.groupBy("at").agg(*[F.sum(name).alias(name) for name in names]).toPandas()
+    shared.destroy()
+    at, values = total["at"].to_numpy(dtype=np.int64), total[names].to_numpy(dtype=np.float64)
+    xtw, wtw = np.zeros_like(h), np.zeros((r, r))
+    xtw[at[at >= 0]] = values[at >= 0]
+    wtw[-1 - at[at < 0]] = values[at < 0]
+    return xtw, wtw
+
+
 def fit_nmf(
     x: DataFrame,
     start: DataFrame,
     alpha: float = ALPHA,
     max_iter: int = 600,
     tol: float = 1e-4,
-) -> tuple[DataFrame, DataFrame, int]:
-    """Coordinate-descent NMF of the zero-filled ``x`` from ``start`` (see ``nndsvd_start``).
-
-    Returns (user factors, item factors, sweeps run); both factor tables are
-    ``(id, features)``.
+) -> tuple[DataFrame, DataFrame, list[tuple[float, float]]]:
+    """Non-negative factors of the zero-filled ``x`` (user_id, item_id, value), from the item side of ``start``.
+
+    Ends when the projected gradient has fallen to ``tol`` of its first value,
+    or after ``max_iter`` sweeps.  Returns the user factors ``(user_id,
+    features)``, the item factors ``(item_id, features)`` and, for each sweep
+    that was kept, the objective and the share of the first projected gradient
+    that is left.  A sweep whose extrapolation raised the objective is undone,
+    so the objective never rises.  An empty ``x`` gives empty factors.
     """
     spark = x.sparkSession
     ensure_importable(spark)
     ensure_checkpoint_dir(spark)
     h_pdf = start.where(F.col("side") == "item").select("id", "features").toPandas().sort_values("id")
     ids = h_pdf["id"].to_numpy(dtype=np.int64)
-    h = np.array([np.asarray(f, dtype=np.float64) for f in h_pdf["features"]]).reshape(len(ids), -1)
-    r = h.shape[1]
-    rows = sparse_rows(x, "user_id", "item_id", "value").drop("norm")
-    w0 = start.where(F.col("side") == "user").select(F.col("id").alias("user_id"), F.col("features").alias("w"))
-    state = rows.join(w0, "user_id", "left").select(
-        "user_id", "keys", "vals", F.coalesce("w", F.array_repeat(F.lit(0.0), r)).alias("w")
-    ).checkpoint()
-    violation_init = None
-    sweeps = 0
-    for sweeps in range(1, max_iter + 1):
-        bc = spark.sparkContext.broadcast((ids, h, alpha))
-
-        def step(batches: Iterator[pd.DataFrame], bc=bc) -> Iterator[pd.DataFrame]:
-            item_ids, hh, a = bc.value
-            gram = hh.T @ hh + a * np.eye(hh.shape[1])
-            kk = hh.shape[1]
-            xtw = np.zeros_like(hh)
-            wtw = np.zeros((kk, kk))
-            viol = 0.0
-            for pdf in batches:
-                w = np.array([np.asarray(v, dtype=np.float64) for v in pdf["w"]]).reshape(len(pdf), kk)
-                rhs = np.zeros((len(pdf), kk))
-                cols = []
-                for row, (keys, vals) in enumerate(zip(pdf["keys"], pdf["vals"])):
-                    pos = np.searchsorted(item_ids, np.asarray(keys, dtype=np.int64))
-                    vv = np.asarray(vals, dtype=np.float64)
-                    rhs[row] = vv @ hh[pos]
-                    cols.append((pos, vv))
-                viol += _cd_sweep(w, gram, rhs)
-                for row, (pos, vv) in enumerate(cols):
-                    np.add.at(xtw, pos, np.outer(vv, w[row]))
-                wtw += w.T @ w
-                yield pd.DataFrame(
-                    {"kind": "user", "id": pdf["user_id"], "keys": pdf["keys"], "vals": pdf["vals"], "w": list(w)}
-                )
-            touched = np.nonzero(np.abs(xtw).sum(axis=1))[0]
-            stats_ids = np.concatenate([item_ids[touched], -1 - np.arange(kk)])
-            stats = list(xtw[touched]) + list(wtw)
-            yield pd.DataFrame({"kind": "stat", "id": stats_ids, "keys": None, "vals": None, "w": stats})
-            yield pd.DataFrame({"kind": "viol", "id": [0], "keys": None, "vals": None, "w": [np.array([viol])]})
-
-        out = state.mapInPandas(
-            step, "kind string, id long, keys array<long>, vals array<double>, w array<double>"
-        ).checkpoint()
-        reduced = (
-            out.where(F.col("kind") != "user")
-            .groupBy("kind", "id")
-            .agg(F.aggregate(F.collect_list("w"), F.array_repeat(F.lit(0.0), F.size(F.first("w"))),
-                             lambda acc, v: F.zip_with(acc, v, lambda p, q: p + q)).alias("w"))
-            .toPandas()
-        )
-        stat = reduced[reduced["kind"] == "stat"]
-        wtw = np.zeros((r, r))
-        xtw = np.zeros_like(h)
-        for sid, vec in zip(stat["id"], stat["w"]):
-            if sid < 0:
-                wtw[-1 - sid] = vec
-            else:
-                xtw[np.searchsorted(ids, sid)] = vec
-        violation = float(reduced[reduced["kind"] == "viol"]["w"].map(lambda v: v[0]).sum())
-        violation += _cd_sweep(h, wtw + alpha * np.eye(r), xtw)
-        state = out.where(F.col("kind") == "user").select(F.col("id").alias("user_id"), "keys", "vals", "w")
-        if violation_init is None:
-            violation_init = violation
-        if violation_init == 0 or violation / violation_init <= tol:
+    h = np.array([np.asarray(f, dtype=np.float64) for f in h_pdf["features"]]) if len(ids) else np.zeros((0, RANK))
+    rows = user_rows(x).select("user_id", "keys", "vals").checkpoint()
+    squares = rows.select(F.sum(F.aggregate("vals", F.lit(0.0), lambda acc, v: acc + v * v))).first()[0] or 0.0
+
+    history: list[tuple[float, float]] = []
+    reached = best = h  # the last descent step, and the factors with the lowest objective so far
+    push, most, stepped_out, first = 0.5, 1.0, False, None
+    for _ in range(max_iter if len(ids) else 0):
+        xtw, wtw = _item_sums(rows, ids, h, alpha)
+        fit = squares - 2 * np.sum(xtw * h) + np.sum(wtw * (h.T @ h))
+        objective = float(fit + alpha * (np.trace(wtw) + np.sum(h * h))) / 2
+        if stepped_out and objective > history[-1][0]:
+            h, most, push, stepped_out = reached, push, push / 2, False
+            continue
+        gram = wtw + alpha * np.eye(h.shape[1])
+        slope = h @ gram - xtw
+        violation = float(np.abs(np.where(h == 0, np.minimum(slope, 0.0), slope)).sum())
+        first = violation if first is None else first
+        best = h
+        history.append((objective, violation / first if first else 0.0))
+        if violation <= tol * first:
             break
-    users = state.select("user_id", F.col("w").alias("features"))
-    items = spark.createDataFrame(pd.DataFrame({"item_id": ids, "features": h.tolist()}), "item_id long, features array<double>")
-    return users, items, sweeps
+        lower = h.copy()
+        for _ in range(ITEM_SWEEPS):
+            _cd_sweep(lower, gram, xtw)
+        stepped_out = len(history) > 1
+        h = np.maximum(0.0, lower + push * (lower - reached)) if stepped_out else lower
+        reached = lower
+        push, most = min(most, push * 1.05), min(1.0, most * 1.01)
+    items = spark.createDataFrame(
+        pd.DataFrame({"item_id": ids, "features": best.tolist()}), "item_id long, features array<double>")
+    return fold_in(rows, ItemFactors(ids, best, alpha)), items, history

@@ -11,7 +11,7 @@ from ludex.operators.blocked import dense_rows, nearest_neighbors
 from ludex.operators.lookups import user_profiles
 from ludex.operators.matrix import query_vectors, rating_matrix
 from ludex.sources import models
-from ludex.session import run_folder
+from ludex.session import ensure_checkpoint_dir, run_folder
 from ludex.sources.tables import Tables
 
 
@@ -142,32 +142,29 @@ def nmf_init(spark: SparkSession, base: str) -> DataFrame:
     return nndsvd_start(rating_matrix(Tables(spark, base).game_ratings))
 
 
-def _fit(spark: SparkSession, base: str, sweeps: int):
+def _fit(spark: SparkSession, base: str, sweeps: int) -> tuple[DataFrame, DataFrame]:
     from ludex.operators.training import fit_nmf, nndsvd_start
 
-    x = rating_matrix(Tables(spark, base).game_ratings).persist()
-    start = nndsvd_start(x).checkpoint()
-    users, items, _ = fit_nmf(x, start, max_iter=sweeps)
-    return x, users, items
+    ensure_checkpoint_dir(spark)
+    x = rating_matrix(Tables(spark, base).game_ratings).checkpoint()
+    users, items, _ = fit_nmf(x, nndsvd_start(x).checkpoint(), max_iter=sweeps)
+    return users, items
 
 
-def nmf_fit(spark: SparkSession, base: str, sweeps: int = 600) -> DataFrame:
-    """Fitted non-negative factors from the NNDSVD start, as (side, id, features)."""
-    _, users, items = _fit(spark, base, sweeps)
+def _both_sides(users: DataFrame, items: DataFrame) -> DataFrame:
     return users.select(F.lit("user").alias("side"), F.col("user_id").alias("id"), "features").unionByName(
         items.select(F.lit("item").alias("side"), F.col("item_id").alias("id"), "features")
     )
 
 
+def nmf_fit(spark: SparkSession, base: str, sweeps: int = 600) -> DataFrame:
+    """Fitted non-negative factors from the NNDSVD start, as (side, id, features)."""
+    return _both_sides(*_fit(spark, base, sweeps))
+
+
 def nmf_model_training(spark: SparkSession, base: str, sweeps: int = 600, out: str | None = None) -> DataFrame:
-    """Fit, fold every user into the fitted item factors, and save both tables."""
-    x, _, items = _fit(spark, base, sweeps)
+    """Fit the model, with every user folded into the fitted item factors, save both tables and read them back."""
+    users, items = _fit(spark, base, sweeps)
     folder = out or run_folder(spark, "nmf_model_training")
-    item_factors = fz.gather_item_factors(items)
-    users = fz.fold_in(fz.user_rows(x), item_factors)
     models.save_model(items, folder, rank=fz.RANK, alpha=fz.ALPHA, user_factors=users)
-    saved_items, _ = models.load_model(spark, folder)
-    saved_users = models.load_user_factors(spark, folder)
-    return saved_users.select(F.lit("user").alias("side"), F.col("user_id").alias("id"), "features").unionByName(
-        saved_items.select(F.lit("item").alias("side"), F.col("item_id").alias("id"), "features")
-    )
+    return _both_sides(models.load_user_factors(spark, folder), models.load_model(spark, folder)[0])

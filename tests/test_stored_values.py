@@ -75,3 +75,27 @@ def test_fit_without_arrow(spark):
         assert costs[1] <= costs[0] < (dense**2).sum()
     finally:
         spark.conf.set("spark.sql.execution.arrow.pyspark.enabled", "true")
+
+
+def test_fit_never_rises_and_ends_at_its_tolerance(spark):
+    r = np.random.default_rng(1)
+    rows = [(int(u), int(i), float(r.integers(1, 10))) for u in range(80) for i in r.choice(60, 12, replace=False)]
+    x = spark.createDataFrame(rows, "user_id long, item_id long, value double").repartition(3)
+    users, items, history = fit_nmf(x, nndsvd_start(x, rank=5).checkpoint(), tol=1e-3)
+    costs, left = zip(*history)
+    assert all(b <= a * (1 + 1e-12) for a, b in zip(costs, costs[1:]))
+    assert left[-1] <= 1e-3 < min(left[:-1]) and len(history) < 600
+    dense, w, h = np.zeros((80, 60)), np.zeros((80, 5)), np.zeros((60, 5))
+    for u, i, v in rows:
+        dense[u, i] = v
+    for table, out, key in ((users, w, "user_id"), (items, h, "item_id")):
+        for row in table.collect():
+            out[row[key]] = row["features"]
+    cost = (((dense - w @ h.T) ** 2).sum() + 0.01 * ((w**2).sum() + (h**2).sum())) / 2
+    assert np.isclose(cost, costs[-1], rtol=1e-6)
+
+
+def test_fit_of_no_ratings(spark):
+    x = spark.createDataFrame([], "user_id long, item_id long, value double")
+    users, items, history = fit_nmf(x, nndsvd_start(x))
+    assert users.count() == items.count() == len(history) == 0
