@@ -156,9 +156,11 @@ def evidence(counts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     ``counts`` holds the documents of each label that have the slot, ``sizes`` all documents of each label.
     """
     share = max(1, sizes[1]) / max(1, sizes[0])
-    out = np.log(counts[1] + share) - np.log(counts[0] + 1) - np.log(share)
+    out = np.empty(counts[0].shape, dtype=np.float32)
+    for table, no, yes in zip(out, *counts):  # one table at a time, as the logarithms need twice its room
+        table[:] = np.log(yes + share) - np.log(no + np.float32(1)) - np.log(share)
     out[:, 0] = 0
-    return out.astype(np.float32)
+    return out
 
 
 def _own_rows(inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -176,8 +178,10 @@ def train(texts: list[str | None], labels: np.ndarray, positive_share: float, tu
     """
     labels = np.asarray(labels, dtype=np.float32)
     half = np.arange(len(labels)) % 2
-    counts = np.zeros((2, 2, INPUTS, 1 << SLOTS), dtype=np.float32)
+    counts = np.zeros((2, 2, INPUTS, 1 << SLOTS), dtype=np.min_scalar_type(max(1, len(texts))))
+    n = 0
     for first, words in runs(texts):
+        n += len(words.windows()[0])
         for i, (start, count) in enumerate(zip(words.first, words.count), first):
             if count:
                 mine, stop = counts[half[i], int(labels[i])], start + count
@@ -187,30 +191,31 @@ def train(texts: list[str | None], labels: np.ndarray, positive_share: float, tu
                     mine[k][np.unique(slots[a:b])] += 1
     sizes = np.array([[np.sum((half == side) & (labels == label)) for label in (0, 1)] for side in (0, 1)])
     crossed = [evidence(counts[1 - side], sizes[1 - side]) for side in (0, 1)]
-    tables = evidence(counts.sum(axis=0), sizes.sum(axis=0))
+    counts[0] += counts[1]
+    tables = evidence(counts[0], sizes.sum(axis=0))
     del counts
+    if not n:
+        return tables, Network()
 
-    docs, inputs = [], []
+    doc_of, inputs, at = np.empty(n, dtype=np.int64), np.empty((n, WINDOW, INPUTS), dtype=np.float32), 0
     for first, words in runs(texts):
         own = [words.inputs(t) for t in crossed]
         doc, place = words.windows()
         side = half[doc + first]
-        part = np.empty((*place.shape, INPUTS), dtype=np.float32)
+        part = inputs[at : at + len(doc)]
         for k in (0, 1):
             part[side == k] = own[k][place[side == k]]
-        docs.append(doc + first)
-        inputs.append(part)
-    if not docs or not sum(map(len, docs)):
-        return tables, Network()
-    doc, inputs = np.concatenate(docs), np.concatenate(inputs)
-    n = len(inputs)
+        doc_of[at : at + len(doc)] = doc + first
+        at += len(doc)
+    del crossed, own, words
+    doc = doc_of
     scores = inputs.max(axis=(1, 2))
     net, r = Network(), np.random.default_rng(1)
     moments = {k: [np.zeros_like(v), np.zeros_like(v)] for k, v in net.p.items()}
     step = 0
     for turn in range(turns):
         if turn:
-            scores = np.concatenate([net.forward(*_own_rows(inputs[i : i + 8_192])) for i in range(0, n, 8_192)])
+            scores = np.concatenate([net.forward(*_own_rows(inputs[i : i + 1_024])) for i in range(0, n, 1_024)])
         order = np.lexsort((scores, doc))
         top = order[np.append(doc[order][1:] != doc[order][:-1], True)]
         for _ in range(steps):
