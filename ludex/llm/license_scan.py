@@ -18,6 +18,7 @@ from ludex.llm.hashing import seeds
 
 #: Notices by which texts commonly state their license.
 NOTICES = {
+    "All-rights-reserved": "All rights reserved",
     "Apache-2.0": "Licensed under the Apache License, Version 2.0",
     "BSD": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
     "CC-BY-4.0": "Licensed under CC BY 4.0",

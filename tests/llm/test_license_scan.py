@@ -30,15 +30,24 @@ def test_finds_every_planted_notice(make_docs):
 def test_keeps_notices_side_by_side(make_docs):
     """Made-up texts with two notices in a row, at every place of a window."""
     notices, rows, want = license_scan.NOTICES, [], set()
-    both = [("MIT", "Apache-2.0"), ("CC-BY-4.0", "MIT"), ("GPL-2.0", "GPL-3.0")]
-    for i in range(3 * 24):
-        pair = both[i % 3]
-        rows.append((i, "filler " * (i // 3) + ". ".join(notices[name] for name in pair) + ". The end"))
+    both = [("MIT", "Apache-2.0"), ("CC-BY-4.0", "MIT"), ("GPL-2.0", "GPL-3.0"), ("MIT", "All-rights-reserved")]
+    for i in range(4 * 24):
+        pair = both[i % 4]
+        rows.append((i, "filler " * (i // 4) + ". ".join(notices[name] for name in pair) + ". The end"))
         want |= {(i, name) for name in pair}
     found = license_scan.find_licenses(make_docs(rows)).collect()
     assert {(r["doc_id"], r["license"]) for r in found} == want
 
 
+def test_finds_short_notices_anywhere(make_docs):
+    """Made-up texts of random words around a notice of three words."""
+    r = random.Random(4)
+    some = lambda: " ".join("".join(r.choice("abcdef") for _ in range(5)) for _ in range(r.randrange(60)))
+    rows = [(i, f"{some()} All rights reserved. {some()}") for i in range(400)]
+    found = license_scan.find_licenses(make_docs(rows)).collect()
+    assert sorted((x["doc_id"], x["license"]) for x in found) == [(i, "All-rights-reserved") for i in range(400)]
+
+
 def test_odd_rows(make_docs):
     notice = license_scan.NOTICES["MIT"]
     rows = [(1, None), (2, ""), (3, "..."), (4, "license"), (None, notice), (5, notice), (5, notice), (6, "a " * 40_000 + notice)]
