@@ -53,7 +53,7 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """A toxicity score for every document; a quarter of the labels is held out from learning."""
     docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
     scores = toxicity.toxicity_scores(docs, labels.where(_fold(4) != 2))
-    return scores.select("doc_id", (_fold(4) == 2).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+    return scores.select("doc_id", (_fold(4) == 2).alias("held_out"), "score", (F.col("score") >= toxicity.LIMIT).cast("int").alias("predicted"))
 
 
 def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:

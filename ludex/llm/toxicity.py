@@ -26,6 +26,8 @@ HIDDEN = 6
 SLOTS = 20
 GRAMS = (4, 6)
 INPUTS = 1 + len(GRAMS)
+#: The score from which a text counts as toxic.
+LIMIT = 0.3
 _BLANKS = bytes(0x20 if b in b" \t\n\x0b\x0c\r" else b for b in range(256))
 
 
@@ -274,6 +276,6 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, sample: int = 3_000) ->
     return texts.mapInPandas(_scorer(docs.sparkSession.sparkContext.broadcast(model), share), "doc_id long, score double")
 
 
-def drop_toxic(docs: DataFrame, labels: DataFrame, limit: float = 0.5) -> DataFrame:
+def drop_toxic(docs: DataFrame, labels: DataFrame, limit: float = LIMIT) -> DataFrame:
     """``docs`` without the documents that score ``limit`` or more; same columns."""
     return drop_rows(docs, toxicity_scores(docs, labels).where(F.col("score") >= limit))

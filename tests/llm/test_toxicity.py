@@ -68,3 +68,10 @@ def test_odd_rows(spark, make_docs):
     labels = spark.createDataFrame([], "doc_id long, toxic int")
     assert tox.toxicity_scores(make_docs([(1, "a")]), labels).collect()[0]["score"] == 0.5
     assert tox.drop_toxic(make_docs([]), labels).count() == 0
+
+
+def test_drops_what_counts_as_toxic(spark, make_docs, monkeypatch):
+    scores = spark.createDataFrame([(1, 0.1), (2, 0.29), (3, 0.3), (4, 0.45), (5, 0.9)], "doc_id long, score double")
+    monkeypatch.setattr(tox, "toxicity_scores", lambda docs, labels: scores)
+    kept = tox.drop_toxic(make_docs([(i, "a") for i in range(1, 6)]), None)
+    assert sorted(r["doc_id"] for r in kept.collect()) == [1, 2]
