@@ -2,7 +2,8 @@
 
 Every rule votes good or bad, or abstains in its grey zone.  Expectation-maximisation over the counted vote patterns
 estimates how often each rule is right about good and about bad documents, without labels.  A document's posterior
-probability of being good then replaces the usual demand that it pass every rule.
+probability of being good then decides.  Much bad text fails a single rule, so one clear failure mostly rejects a
+document, while votes in a grey zone do not count against it.
 """
 
 from __future__ import annotations
