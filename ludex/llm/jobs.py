@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ludex.llm import (
-    decontaminate, language_id, license_scan, mixing, near_dedup, quality, repeats, sharding, toxicity, warc,
+    alignment, decontaminate, language_id, license_scan, mixing, near_dedup, quality, repeats, sharding, toxicity, warc, wrappers,
 )
 from ludex.sources.tables import read_table
 
@@ -76,3 +76,14 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents")
     found = language_id.identify_languages(docs, docs.where(_fold(5) != 0))
     return found.select("doc_id", (_fold(5) == 0).alias("held_out"), "lang_pred", "score", "accepted")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    return wrappers.extract_main_text(read_table(spark, folder, "pages"))
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two public vocabularies go together in every document."""
+    files = [alignment.tokenizer_file(name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    return alignment.align_tokenizers(read_table(spark, folder, "documents"), *files)[0]
