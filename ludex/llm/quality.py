@@ -2,8 +2,8 @@
 
 Every rule votes good or bad, or abstains in its grey zone.  Expectation-maximisation over the counted vote patterns
 estimates how often each rule is right about good and about bad documents, without labels.  A document's posterior
-probability of being good then decides.  Much bad text fails a single rule, so one clear failure mostly rejects a
-document, while votes in a grey zone do not count against it.
+probability of being good then decides.  The rules look at different traits, and each common kind of bad text shows in
+several of them; so one failed rule that good documents often fail too does not reject a document.
 """
 
 from __future__ import annotations
@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 from ludex.llm.frames import SPACE_CHARS, SPACE_CLASS, bind, stored
 
 WINDOW = 8
-#: How often a rule is right about good and about bad documents: before any is counted, and at least and at most.
-START = (0.998, 0.3)
-GOOD_RANGE, BAD_RANGE = (0.998, 0.9999), (0.2, 0.5)
+#: How often a rule is right about good and about bad documents before any is counted, and the share of documents that
+#: this first guess weighs as much as.
+START, START_WEIGHT = (0.98, 0.3), 0.001
+#: Letters in one run, with apostrophes or hyphens, at most one mark before and two after it.
+PLAIN_WORD = r"^[\p{Ps}\p{Pi}'\"]?\p{L}[\p{L}\p{M}'’-]*+(?:[.,;:?!](?!!)[\p{Pe}\p{Pf}'\"]?|[\p{Pe}\p{Pf}'\"][.,;:?!]?)?$"
 
 
 def _without(text: Column, letters: str) -> Column:
@@ -53,6 +55,8 @@ def text_measures(docs: DataFrame) -> DataFrame:
 
     def measures(words: Column) -> Column:
         return F.struct(F.size(words).cast("long").alias("n_words"), F.size(F.array_distinct(words)).cast("long").alias("n_distinct"),
+                        F.size(F.filter(words, lambda w: w.rlike(PLAIN_WORD))).cast("long").alias("n_plain"),
+                        F.size(F.filter(words, lambda w, i: F.when(i > 0, F.get(words, i - 1)) == w)).cast("long").alias("n_doubled"),
                         _repeated_words(words).cast("long").alias("n_repeat_words"))
 
     words = F.filter(F.split(text, SPACE_CLASS + "+"), lambda w: w != "")
@@ -81,6 +85,8 @@ def votes() -> dict[str, Column]:
         "length": _rule(F.col("n_words"), (50, top), (20, top)),
         "word_length": _rule(share("word_chars"), (3, 10), (2, 15)),
         "symbols": _rule(share("n_symbols"), (0, 0.05), (0, 0.2)),
+        "plain_words": _rule(share("n_plain"), (0.8, 1), (0.6, 1)),
+        "doubled_words": _rule(share("n_doubled"), (0, 0.05), (0, 0.15)),
         "lines": _rule(F.col("n_dup_lines") / F.when(F.col("n_lines") > 1, F.col("n_lines")), (0, 0.1), (0, 0.5)),
         "repeats": _rule(share("n_repeat_words"), (0, 0.1), (0, 0.3)),
         "variety": _rule(F.when(F.col("n_words") >= 50, share("n_distinct")), (0.2, 1), (0.1, 1)),
@@ -105,9 +111,7 @@ def estimate_rules(patterns: DataFrame, rules: list[str], turns: int = 50) -> tu
     """How often each rule is right about good and about bad documents, and the share of good ones.
 
     ``patterns`` counts (``n``) each combination of votes, so it has at most 3 rows to the power of the rules.  Every
-    rule starts as ``START`` and counts as if seen so on 0.1 % of the documents.  The limits of the rules are set so that good
-    documents hardly ever fail one.  No rule sees every kind of bad document, so none is taken to be right about more than
-    half of them; otherwise the most common kind would pass for the only one.
+    rule starts as ``START``, which then weighs as much as a few documents; the estimates are free to leave it.
     """
     model, prior = {r: START for r in rules}, 0.8
     for _ in range(turns):
@@ -119,11 +123,10 @@ def estimate_rules(patterns: DataFrame, rules: list[str], turns: int = 50) -> tu
         got = {k: v or 0.0 for k, v in patterns.agg(*sums).first().asDict().items()}
         if not got["all"]:
             break
-        held, new = 0.001 * got["all"], {}
+        held, new = START_WEIGHT * got["all"], {}
         for r in rules:
-            right = [(got[f"{r}_{k}{v}"] + start * held) / (got[f"{r}_{k}0"] + got[f"{r}_{k}1"] + held)
-                     for k, v, start in (("g", 1, START[0]), ("b", 0, START[1]))]
-            new[r] = tuple(min(max(x, low), high) for x, (low, high) in zip(right, (GOOD_RANGE, BAD_RANGE)))
+            new[r] = tuple((got[f"{r}_{k}{v}"] + start * held) / (got[f"{r}_{k}0"] + got[f"{r}_{k}1"] + held)
+                           for k, v, start in (("g", 1, START[0]), ("b", 0, START[1])))
         change = max(abs(a - b) for r in rules for a, b in zip(new[r], model[r]))
         model, prior = new, min(max(got["good"] / got["all"], 0.01), 0.99)
         if change < 1e-4:

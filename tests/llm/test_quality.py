@@ -52,3 +52,22 @@ def test_measures_and_verdicts(make_docs):
     assert not [i for i in wrong if i % 5], "clean texts stay"
     assert len(wrong) < 30
     assert quality.quality_verdicts(make_docs([])).count() == 0
+
+
+def test_a_rule_that_good_texts_often_fail_does_not_reject_them(spark):
+    """Made-up votes: good texts fail ``picky`` in one of 12 cases; each kind of bad text fails two rules of its own."""
+    r = random.Random(8)
+    rules = ["picky", "a", "b", "c", "d"]
+    seen = Counter()
+    for _ in range(20_000):
+        bad = r.random() < 0.12 and r.choice([("a", "b"), ("c", "d"), ("a", "d")])
+        odds = [1 / 12, *(0.95 if bad and x in bad else 0.004 for x in rules[1:])]
+        seen[tuple(int(r.random() >= p) if r.random() < 0.98 else None for p in odds)] += 1
+    patterns = spark.createDataFrame([(*v, n) for v, n in seen.items()], ", ".join(f"{x} int" for x in rules) + ", n long")
+    model, prior = quality.estimate_rules(patterns, rules)
+    # Good texts that fail one of the strict rules by chance (1.4 % of all) count as bad.
+    assert abs(prior - 0.865) < 0.02 and abs(model["picky"][0] - 11 / 12) < 0.02
+    scored = patterns.withColumn("p", quality._probability(quality._log_odds(model, prior)))
+    p = {tuple(x[:5]): x["p"] for x in scored.collect()}
+    assert p[0, 1, 1, 1, 1] > 0.9
+    assert max(p[1, 0, 0, 1, 1], p[1, 1, 1, 0, 0], p[1, 0, 1, 1, 0]) < 0.1
