@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ludex.session import ensure_importable
+from ludex.session import ensure_importable, written_once
 
 NEIGHBOR_SCHEMA = "user_id long, neighbor_id long, distance double"
 
@@ -47,12 +47,38 @@ def _block_of(col: str, blocks: int):
     return F.pmod(F.xxhash64(F.col(col)), F.lit(blocks)).cast("int")
 
 
-def _densify(keys: pd.Series, vals: pd.Series, index: np.ndarray) -> np.ndarray:
-    mat = np.zeros((len(keys), len(index)), dtype=np.float64)
-    for row, (k, v) in enumerate(zip(keys, vals)):
-        if k is not None and len(k):
-            mat[row, np.searchsorted(index, np.asarray(k, dtype=np.int64))] = np.asarray(v, dtype=np.float64)
-    return mat
+#: Components multiplied at a time.
+COMPONENTS = 4096
+
+
+def _flat(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, key and value of every entry of sparse rows, sorted by key."""
+    lengths = [0 if k is None else len(k) for k in rows["keys"]]
+    if not sum(lengths):
+        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
+    row = np.repeat(np.arange(len(rows)), lengths)
+    keys = np.concatenate([np.asarray(k, dtype=np.int64) for k in rows["keys"] if k is not None])
+    vals = np.concatenate([np.asarray(v, dtype=np.float64) for v in rows["vals"] if v is not None])
+    order = np.argsort(keys, kind="stable")
+    return row[order], keys[order], vals[order]
+
+
+def _dots(targets: pd.DataFrame, cands: pd.DataFrame) -> np.ndarray:
+    """All dot products of two blocks, over the components both have, in ranges of bounded width."""
+    (trow, tkey, tval), (crow, ckey, cval) = _flat(targets), _flat(cands)
+    shared, dots = np.intersect1d(tkey, ckey), np.zeros((len(targets), len(cands)))
+    for at in range(0, len(shared), COMPONENTS):
+        index = shared[at : at + COMPONENTS]
+        sides = []
+        for n, row, key, val in ((len(targets), trow, tkey, tval), (len(cands), crow, ckey, cval)):
+            cut = slice(np.searchsorted(key, index[0]), np.searchsorted(key, index[-1], side="right"))
+            place = np.searchsorted(index, key[cut])
+            own = index[place] == key[cut]
+            side = np.zeros((n, len(index)))
+            side[row[cut][own], place[own]] = val[cut][own]
+            sides.append(side)
+        dots += sides[0] @ sides[1].T
+    return dots
 
 
 def _local_top_k(k: int):
@@ -60,12 +86,7 @@ def _local_top_k(k: int):
         if targets.empty or cands.empty:
             return pd.DataFrame({"user_id": [], "neighbor_id": [], "distance": []})
         cands = cands.sort_values("cid", kind="stable").reset_index(drop=True)
-        all_keys = [np.asarray(x, dtype=np.int64) for x in targets["keys"] if x is not None and len(x)]
-        all_keys += [np.asarray(x, dtype=np.int64) for x in cands["keys"] if x is not None and len(x)]
-        index = np.unique(np.concatenate(all_keys)) if all_keys else np.zeros(0, dtype=np.int64)
-        tmat = _densify(targets["keys"], targets["vals"], index)
-        cmat = _densify(cands["keys"], cands["vals"], index)
-        dots = tmat @ cmat.T
+        dots = _dots(targets, cands)
         tn = targets["norm"].fillna(0.0).to_numpy(dtype=np.float64)
         cn = cands["norm"].fillna(0.0).to_numpy(dtype=np.float64)
         denom = np.outer(tn, cn)
@@ -101,8 +122,9 @@ def nearest_neighbors(
     ``(user_id, neighbor_id, distance, rank)`` with rank from 1.
     """
     ensure_importable(targets.sparkSession)
-    t = targets.toDF("tid", "keys", "vals", "norm")
-    c = candidates.toDF("cid", "keys", "vals", "norm")
+    # Both sides are counted and then copied to every opposite block; their own plans run only once.
+    t = written_once(targets.toDF("tid", "keys", "vals", "norm"), "neighbor_targets")
+    c = written_once(candidates.toDF("cid", "keys", "vals", "norm"), "neighbor_candidates")
     n_t = t.count()
     n_c = c.count()
     if n_t == 0 or n_c == 0:

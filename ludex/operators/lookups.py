@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ludex.functions.ordering import rank_within
+from ludex.functions.ordering import number_rows, rank_within
+from ludex.functions.text import parse_decimal
 from ludex.operators.matrix import catalog
 
 LOOKUP_USERS_SQL = """
@@ -145,3 +146,34 @@ def item_ratings_ranked(ratings: DataFrame) -> DataFrame:
         [F.col("rating").desc_nulls_last(), F.col("user_id").asc()],
     )
     return ranked.select("item_id", "rank", "user_id", "rating")
+
+
+ITEM_POPULARITY_SQL = r"""
+WITH g AS (
+  SELECT item_id, COUNT(DISTINCT user_name) AS raters,
+         AVG(CASE WHEN isfinite(TRY_CAST(regexp_replace(rating, '^\s+|\s+$', '', 'g') AS DOUBLE))
+                   AND regexp_matches(regexp_replace(rating, '^\s+|\s+$', '', 'g'),
+                                      '^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$')
+              THEN TRY_CAST(regexp_replace(rating, '^\s+|\s+$', '', 'g') AS DOUBLE) END) AS mean_rating
+  FROM rating_log GROUP BY item_id),
+cat AS (SELECT item_id, arg_min(name, position) AS name FROM games GROUP BY item_id)
+SELECT ROW_NUMBER() OVER (ORDER BY raters DESC, ROUND(mean_rating, 9) DESC NULLS LAST, g.item_id) AS rank,
+       g.item_id, cat.name, raters, mean_rating
+FROM g LEFT JOIN cat ON cat.item_id = g.item_id
+"""
+
+
+def item_popularity(log: DataFrame, games: DataFrame) -> DataFrame:
+    """Every game of the rating log, ranked by its number of raters, then by its mean rating.
+
+    A rater counts once however often the log repeats the rating, and also without a rating; rows without a user name
+    count for the mean only.  Counting raters first spreads the rows of a very popular game over many tasks.
+    """
+    rating = parse_decimal(F.col("rating"))
+    per_rater = log.groupBy("item_id", "user_name").agg(F.sum(rating).alias("total"), F.count(rating).alias("rated"))
+    per_game = per_rater.groupBy("item_id").agg(
+        F.count("user_name").alias("raters"), (F.sum("total") / F.when(F.sum("rated") > 0, F.sum("rated"))).alias("mean_rating"))
+    order = [F.col("raters").desc(), F.round("mean_rating", 9).desc_nulls_last(), F.col("item_id").asc()]
+    ranked = number_rows(per_game, order, name="rank", start=1)
+    return ranked.join(catalog(games, ["name"]).select("item_id", "name"), "item_id", "left").select(
+        "rank", "item_id", "name", "raters", "mean_rating")

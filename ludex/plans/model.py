@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from ludex.operators import factorization as fz
 from ludex.operators import recommend, tags
 from ludex.operators.blocked import dense_rows, nearest_neighbors
+from ludex.operators.extract import extract_ratings
 from ludex.operators.lookups import user_profiles
 from ludex.operators.matrix import query_vectors, rating_matrix
+from ludex.operators.neighbors import of_users
+from ludex.plans.neighbors import neighbor_model_training
 from ludex.sources import models
-from ludex.session import ensure_checkpoint_dir, run_folder
+from ludex.session import ensure_checkpoint_dir, run_folder, written_once
 from ludex.sources.tables import Tables
 
 
@@ -40,9 +43,9 @@ def nmf_error(spark: SparkSession, base: str) -> DataFrame:
     return fz.reconstruction_error(x, fz.fold_in(x, items), items)
 
 
-def latent_neighbors_of(t: Tables, items: fz.ItemFactors, k: int = 20) -> DataFrame:
-    """k nearest stored users of every query vector, by cosine in factor space."""
-    targets = fz.fold_in(fz.user_rows(query_vectors(t.game_ratings)), items)
+def latent_neighbors_of(t: Tables, items: fz.ItemFactors, k: int = 20, users: DataFrame | None = None) -> DataFrame:
+    """k nearest stored users of every query vector, or only of the given ``users``, by cosine in factor space."""
+    targets = fz.fold_in(fz.user_rows(query_vectors(of_users(t.game_ratings, users))), items)
     stored = _stored_user_factors(t, items)
     return nearest_neighbors(dense_rows(targets, "user_id", "features"), dense_rows(stored, "user_id", "features"), k)
 
@@ -82,6 +85,40 @@ def recommend_nmf_profile(spark: SparkSession, base: str) -> DataFrame:
     return recommend.recommend_nmf_profile(t.game_ratings, t.members, t.games, t.game_factors)
 
 
+def named_users(names: DataFrame, members: DataFrame) -> DataFrame:
+    """User ids of ``names`` (``user_name``) by exact match; unknown names drop out, shared names keep every id."""
+    asked = names.select("user_name").where(F.col("user_name").isNotNull()).distinct()
+    return members.select("user_name", "user_id").join(asked, "user_name", "left_semi").distinct()
+
+
+def recommend_to(names: DataFrame, t: Tables, neighbor_model: str) -> DataFrame:
+    """Picks of three recommenders for each of ``names`` (``user_name``): saved neighbours, factor model, hybrid.
+
+    Reads only the parts of the ``neighbor_model`` folder that hold these users.  Neighbours come from all users, so a
+    user's picks do not depend on who else is asked for.
+    """
+    known = written_once(named_users(names, t.members), "named_users")
+    saved = models.load_neighbors(t.spark, neighbor_model, known, k=20)
+    latent = latent_neighbors_of(t, fz.gather_item_factors(t.game_factors), users=known)
+    picks = {
+        "neighbors": recommend.recommend_from_neighbors(saved, t.game_ratings, t.games, skip_first=True, min_support=6, n=10),
+        "nmf": recommend.recommend_nmf(t.game_ratings, t.games, t.game_factors, users=known),
+        "hybrid": recommend.recommend_from_neighbors(latent, t.game_ratings, t.games, skip_first=True, min_support=5, n=15),
+    }
+    rows = [df.select("user_id", F.lit(name).alias("recommender"), "rank", "item_id", "name", "score") for name, df in picks.items()]
+    return known.join(rows[0].unionByName(rows[1]).unionByName(rows[2]), "user_id").select(
+        "user_name", "user_id", "recommender", "rank", "item_id", "name", "score")
+
+
+def recommend_named_users(spark: SparkSession, base: str, neighbor_model: str | None = None) -> DataFrame:
+    """Picks for every user who commented in the latest crawl; without a saved neighbour model, one is made first."""
+    t = Tables(spark, base)
+    if neighbor_model is None:
+        neighbor_model = run_folder(spark, "neighbor_model")
+        neighbor_model_training(spark, base, out=neighbor_model)
+    return recommend_to(extract_ratings(t.api_responses), t, neighbor_model)
+
+
 def recommend_random(spark: SparkSession, base: str) -> DataFrame:
     """Ten seeded uniform catalog draws per member, with replacement."""
     t = Tables(spark, base)

@@ -80,3 +80,9 @@ def user_history(spark: SparkSession, base: str) -> DataFrame:
 def item_ratings_ranked(spark: SparkSession, base: str) -> DataFrame:
     """Each game's stored ratings, highest first."""
     return lookups.item_ratings_ranked(Tables(spark, base).game_ratings)
+
+
+def item_popularity(spark: SparkSession, base: str) -> DataFrame:
+    """Every rated game by number of raters, then mean rating."""
+    t = Tables(spark, base)
+    return lookups.item_popularity(t.rating_log, t.games)

@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 STORE_CONF = "spark.ludex.store"
 
@@ -65,6 +65,13 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{store_root(spark)}/{job}/{uuid.uuid4().hex}"
 
 
+def written_once(df: DataFrame, step: str) -> DataFrame:
+    """``df`` written under the shared store and read back, so that its plan runs once however often it is used."""
+    path = run_folder(df.sparkSession, step)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 _SHIPPED: set[int] = set()
 
 
