@@ -32,6 +32,8 @@ BLOCK_DOCS = 1 << 16
 BLOCK_LINKS = 6_000_000
 #: Characters tokenized at a time.
 SLICE_CHARS = 1 << 20
+#: Pairs whose counts are sent to every task; if there are more, they meet the bitmaps in a join by pair.
+BROADCAST_PAIRS = 1_000_000
 #: Plane number of the bitmap that says where a pair occurs; plane k holds digit k of the occurrences beyond the first.
 PRESENCE = -1
 #: How byte-level vocabularies cut a text before merging.
@@ -257,7 +259,8 @@ def align_tokenizers(docs: DataFrame, byte_level: bytes, pieces: bytes) -> tuple
         "pair", "count", (F.col("count") == F.col("top")).cast("long").alias("best")), "token-pairs")
 
     times = F.when(F.col("plane") == PRESENCE, 1).otherwise(F.expr("shiftleft(1L, plane)"))
-    weighed = bitmaps.select("pair", "block", "dense", "docs", times.alias("times")).join(pairs, "pair").select(
+    weights = F.broadcast(pairs) if pairs.count() <= BROADCAST_PAIRS else pairs
+    weighed = bitmaps.select("pair", "block", "dense", "docs", times.alias("times")).join(weights, "pair").select(
         "block", "dense", "docs", (F.col("times") * F.col("count")).alias("count"), (F.col("times") * F.col("best")).alias("best"))
     sums = weighed.repartition("block").sortWithinPartitions("block").mapInArrow(
         _add_up, "block long, place int, count_sum long, n_best long")
