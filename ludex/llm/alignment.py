@@ -89,28 +89,29 @@ def _id_texts(n: int) -> tuple[np.ndarray, np.ndarray]:
     return np.array(texts, dtype="S8").view(np.uint8).reshape(-1, 8), np.array([len(t) for t in texts])
 
 
-def describe_groups(a: np.ndarray, b: np.ndarray, ends_a: np.ndarray, ends_b: np.ndarray, n_ids: int) -> tuple[int, bytes]:
-    """Number of groups and their text ``a1,a2|b1;a3|b2,b3``, from the ids and end offsets of a text's tokens."""
-    cuts = np.intersect1d(ends_a, ends_b, assume_unique=True)
-    last_a, last_b = np.searchsorted(ends_a, cuts), np.searchsorted(ends_b, cuts)
+def shared_stretches(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The stretches between neighbouring token ends of a text: token of a, token of b, and whether both end there.
+
+    Two byte ranges overlap in one stretch, and each stretch belongs to one token of each, so these are the links.
+    """
+    marks = np.zeros(ends_a[-1] + 1, dtype=np.uint8)
+    marks[ends_a] = 1
+    marks[ends_b] |= 2
+    marks = marks[np.flatnonzero(marks)]
+    of_a, of_b = marks & 1, marks >> 1
+    return np.cumsum(of_a, dtype=np.int64) - of_a, np.cumsum(of_b, dtype=np.int64) - of_b, marks == 3
+
+
+def describe_groups(a: np.ndarray, b: np.ndarray, last_a: np.ndarray, last_b: np.ndarray, n_ids: int) -> bytes:
+    """The groups of a text as ``a1,a2|b1;a3|b2,b3``, from its token ids and the last token of each group."""
     codes = np.empty(len(a) + len(b), dtype=np.int64)
     before_a = np.append(-1, last_b[:-1]) + 1  # tokens of b in earlier groups
-    own = np.diff(np.append(-1, last_a))
     mark_a, mark_b = np.zeros(len(a), dtype=np.int64), np.zeros(len(b), dtype=np.int64)
     mark_a[last_a], mark_b[last_b] = 1, 2
-    codes[np.arange(len(a)) + np.repeat(before_a, own)] = a * 3 + mark_a
+    codes[np.arange(len(a)) + np.repeat(before_a, np.diff(np.append(-1, last_a)))] = a * 3 + mark_a
     codes[np.arange(len(b)) + np.repeat(last_a + 1, np.diff(np.append(-1, last_b)))] = b * 3 + mark_b
     texts, lengths = _id_texts(n_ids)
-    return len(cuts), texts[codes][np.arange(8) < lengths[codes][:, None]].tobytes()[:-1]
-
-
-def link_tokens(a: np.ndarray, b: np.ndarray, ends_a: np.ndarray, ends_b: np.ndarray) -> np.ndarray:
-    """A pair code for every two tokens whose byte ranges overlap.
-
-    Two ranges overlap in one stretch, and each stretch between neighbouring ends belongs to one token of each.
-    """
-    ends = np.union1d(ends_a, ends_b)
-    return (a[np.searchsorted(ends_a, ends)] << ID_BITS) | b[np.searchsorted(ends_b, ends)]
+    return texts[codes][np.arange(8) < lengths[codes][:, None]].tobytes()[:-1]
 
 
 def _binary(data: np.ndarray, lengths: np.ndarray) -> pa.Array:
@@ -171,6 +172,7 @@ def _scan(a: bytes, b: bytes) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode_a, bytes_a, encode_b, bytes_b = _encoders(a, b)
         length_a, length_b = np.array([len(x) for x in bytes_a]), np.array([len(x) for x in bytes_b])
+        n_ids = max(len(bytes_a), len(bytes_b))
         schema = pa.schema([("block", pa.int64()), ("place", pa.int32()), ("doc_id", pa.int64()), *((n, pa.int64()) for n in ("n_a", "n_b", "n_groups", "n_links")),
                             ("groups_sha256", pa.string()), ("pair", pa.int64()), ("plane", pa.int32()), ("n_docs", pa.int64()), ("dense", pa.bool_()), ("docs", pa.binary())])
         block, links, held, docs = None, [], 0, 0
@@ -183,9 +185,10 @@ def _scan(a: bytes, b: bytes) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
                 x, y = (encode_a(" " + text), encode_b(text)) if text else ((), ())
                 if len(x) and len(y) and b"".join(map(bytes_b.__getitem__, y.tolist())) == b" " + text.encode():
                     ends_a, ends_b = np.cumsum(length_a[x]), np.cumsum(length_b[y])
-                    n_groups, groups = describe_groups(x, y, ends_a, ends_b, max(len(bytes_a), len(bytes_b)))
-                    pairs = link_tokens(x, y, ends_a, ends_b)
-                    counts, digest = (len(x), len(y), n_groups, len(pairs)), hashlib.sha256(groups).hexdigest()
+                    at_a, at_b, both = shared_stretches(ends_a, ends_b)
+                    groups = describe_groups(x, y, at_a[both], at_b[both], n_ids)
+                    pairs = (x[at_a] << ID_BITS) | y[at_b]
+                    counts, digest = (len(x), len(y), int(both.sum()), len(pairs)), hashlib.sha256(groups).hexdigest()
                     links.append((pairs << 16) | docs)
                     held += len(pairs)
                 rows.append((block, docs, doc_id, *counts, digest))
