@@ -59,7 +59,7 @@ def nndsvd_start(x: DataFrame, rank: int = RANK) -> DataFrame:
     m = users.count()
     if m == 0:
         return spark.createDataFrame([], "side string, id long, features array<double>")
-    k = max(1, min(rank, n - 1 if n > 1 else 1, m))
+    k = min(rank, n, m)
     per_user = rows.join(users, "user_id").groupBy("row").agg(
         F.array_sort(F.collect_list(F.struct("col", "value"))).alias("cells")
     )

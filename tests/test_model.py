@@ -5,6 +5,7 @@ from __future__ import annotations
 import duckdb
 import numpy as np
 
+from ludex.operators.training import nndsvd_start
 from ludex.plans import model as model_jobs
 
 
@@ -38,3 +39,31 @@ def test_fold_in_and_scores(spark, data_root):
     for _, g in recs.groupby("user_id"):
         scores = g.sort_values("rank").score.round(9).to_numpy()
         assert np.all(np.diff(scores) <= 1e-12) and len(g) <= 15
+
+
+def _dense_start(x: np.ndarray, rank: int) -> tuple[np.ndarray, np.ndarray]:
+    """Starting factors of a dense matrix, from the larger sign part of each singular pair."""
+    u, s, vt = np.linalg.svd(x, full_matrices=False)
+    w, h = np.zeros((len(x), rank)), np.zeros((rank, x.shape[1]))
+    w[:, 0], h[0] = np.sqrt(s[0]) * np.abs(u[:, 0]), np.sqrt(s[0]) * np.abs(vt[0])
+    for j in range(1, min(rank, len(s))):
+        if s[j] < 1e-9:
+            continue
+        a, b = max(((np.maximum(t * u[:, j], 0), np.maximum(t * vt[j], 0)) for t in (1, -1)),
+                   key=lambda p: np.linalg.norm(p[0]) * np.linalg.norm(p[1]))
+        size = np.sqrt(s[j] * np.linalg.norm(a) * np.linalg.norm(b))
+        w[:, j], h[j] = size * a / np.linalg.norm(a), size * b / np.linalg.norm(b)
+    w[w < 1e-6], h[h < 1e-6] = 0, 0
+    return w, h
+
+
+def test_start_of_few_games_keeps_every_component(spark):
+    r = np.random.default_rng(4)
+    x = np.where(r.random((9, 6)) < 0.7, r.integers(1, 11, (9, 6)), 0).astype(float)
+    rows = [(int(u), int(i), float(x[u, i])) for u, i in zip(*np.nonzero(x))]
+    got = nndsvd_start(spark.createDataFrame(rows, "user_id long, item_id long, value double")).collect()
+    w, h = _dense_start(x, 50)
+    assert np.linalg.matrix_rank(x) == 6 and (h[5] > 0).any()
+    for side, want in (("user", w), ("item", h.T)):
+        found = {a["id"]: a["features"] for a in got if a["side"] == side}
+        assert np.allclose([found[k] for k in range(len(want))], want, atol=1e-8), side
