@@ -99,3 +99,16 @@ def test_fit_of_no_ratings(spark):
     x = spark.createDataFrame([], "user_id long, item_id long, value double")
     users, items, history = fit_nmf(x, nndsvd_start(x))
     assert users.count() == items.count() == len(history) == 0
+
+
+def test_broken_bodies_are_set_aside_once(spark, tmp_path):
+    """Made-up responses: one usable page and two cut-off bodies."""
+    body = '<items><item type="boardgame" id="1"><comments page="1" totalitems="1"><comment username="ann" rating="7" value=""/></comments></item></items>'
+    rows = [(1, 1, 1, 200, body), (2, 1, 2, 200, body[:60]), (3, 2, 1, 200, body[:90]), (4, 2, 1, 503, "busy")]
+    responses = spark.createDataFrame(rows, "fetch_seq long, batch_id long, page int, status int, xml string").selectExpr(
+        "fetch_seq", "batch_id", "page", "status", "timestamp'2026-03-01 00:00:00' AS fetched_at", "'' AS url", "xml")
+    log = RatingsLog(spark, str(tmp_path / "log"))
+    assert [log.append(responses.where("fetch_seq <> 3")), log.append(responses), log.append(responses)] == [1, 0, 0]
+    aside = spark.read.parquet(str(tmp_path / "log" / "quarantine"))
+    assert sorted(r["fetch_seq"] for r in aside.collect()) == [2, 3]
+    assert log.rows().count() == 1
