@@ -4,6 +4,9 @@ A text region within k edits of a passage of n bytes shares at least n + 1 - q *
 diagonals that lie within k of each other.  So shared q-grams are counted in overlapping bands of diagonals; bands that
 reach the bound are aligned, inside the band only, and kept if the alignment meets the edit budget.
 
+A phrase that many passages share would pair each of its occurrences with all of them.  The bound leaves room to look a
+passage up without its most common q-grams.  The bands that this leaves are counted again by shorter q-grams, all of them.
+
 Texts are compared in lower case (A-Z) with single spaces; edits are counted in UTF-8 bytes.
 """
 
@@ -21,10 +24,16 @@ from ludex.llm.frames import drop_rows, python_ready
 
 #: Eight bytes, so that a q-gram is one 64-bit number.
 Q = 8
+#: Bands that share enough q-grams are counted again with these, which leave fewer by chance.
+SHORT_Q = 4
 #: Shorter passages are too common to be evidence of a leak.
 SHORTEST = 4 * Q
 #: Bytes of benchmark text that are sent to the executors at a time.
 BLOCK_BYTES = 16 << 20
+#: A q-gram that more places of the passages share is left out of the look-up where the bound allows it.
+COMMON = 32
+#: Shared q-grams that are counted at a time.
+MOST_SHARED = 1 << 21
 _SLOTS = 22
 
 
@@ -73,14 +82,31 @@ class PassageIndex:
         grams = [qgrams(raw) for _, raw in self.items]
         values = np.concatenate([np.empty(0, dtype=np.uint64), *grams])
         order = np.argsort(values, kind="stable")
-        self.item = np.repeat(np.arange(len(grams)), [len(g) for g in grams])[order]
-        self.at = np.concatenate([np.empty(0, dtype=np.int64), *[np.arange(len(g)) for g in grams]])[order]
-        self.grams, first = np.unique(values[order], return_index=True)
+        values = values[order]
+        item = np.repeat(np.arange(len(grams)), [len(g) for g in grams])[order]
+        at = np.concatenate([np.empty(0, dtype=np.int64), *[np.arange(len(g)) for g in grams]])[order]
+        looked_up = self._without_common(values, item)
+        values, self.item, self.at = values[looked_up], item[looked_up], at[looked_up]
+        self.left_out = lengths + 1 - Q - np.bincount(self.item, minlength=len(grams))
+        self.grams, first, number = np.unique(values, return_index=True, return_inverse=True)
         self.bounds = np.append(first, len(values))
+        self.place = number * len(grams) + self.item
         self.known = np.zeros(1 << _SLOTS, dtype=bool)
         self.known[_slot(self.grams)] = True
 
-    def candidates(self, raw: bytes) -> tuple[np.ndarray, np.ndarray]:
+    def _without_common(self, values: np.ndarray, item: np.ndarray) -> np.ndarray:
+        """Marks the q-grams to look up: all but the most common of each passage, so that one at least must be shared."""
+        _, number, counts = np.unique(values, return_inverse=True, return_counts=True)
+        shared_by = counts[number]
+        common = np.flatnonzero(shared_by > COMMON)
+        common = common[np.lexsort((-shared_by[common], item[common]))]
+        owner = item[common]
+        rank = np.arange(len(common)) - np.searchsorted(owner, owner)
+        keep = np.ones(len(values), dtype=bool)
+        keep[common[rank < self.least[owner] - 1]] = False
+        return keep
+
+    def candidates(self, raw: bytes) -> Iterator[tuple[int, int]]:
         """Item number and first diagonal of each band that shares enough q-grams."""
         grams = qgrams(raw)
         where = []
@@ -89,26 +115,61 @@ class PassageIndex:
         where = np.concatenate([np.empty(0, dtype=np.int64), *where])
         entry = np.minimum(np.searchsorted(self.grams, grams[where]), len(self.grams) - 1)
         hit = self.grams[entry] == grams[where]
-        where, entry = where[hit], entry[hit]
-        counts = self.bounds[entry + 1] - self.bounds[entry]
-        posting = np.repeat(self.bounds[entry] - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())
+        for items, lows in self._bands(where[hit], entry[hit], 0, len(self.items)):
+            starts = np.flatnonzero(np.diff(items, prepend=-1))
+            for item, near in zip(items[starts].tolist(), np.split(lows, starts[1:])):
+                for low in self._close(raw, item, near).tolist():
+                    yield item, low
+
+    def _bands(self, where: np.ndarray, entry: np.ndarray, first: int, last: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Bands of the items ``first`` to ``last`` - 1 that share enough of the q-grams looked up, in order of items."""
+        start, end = self.bounds[entry], self.bounds[entry + 1]
+        if last - first < len(self.items):
+            start, end = (np.searchsorted(self.place, entry * len(self.items) + i) for i in (first, last))
+        counts = end - start
+        if counts.sum() > MOST_SHARED:
+            if last - first > 1:
+                middle = (first + last) // 2
+                yield from self._bands(where, entry, first, middle)
+                yield from self._bands(where, entry, middle, last)
+                return
+            # An occurrence that starts before the middle of the text ends within this reach of it.
+            reach, middle = len(self.items[first][1]) + int(self.budget[first]), (where[0] + where[-1]) // 2
+            if where[-1] - where[0] > 4 * reach:
+                for part in (where < middle + reach, where >= middle):
+                    yield from self._bands(where[part], entry[part], first, last)
+                return
+        posting = np.repeat(start - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())
         item = self.item[posting]
-        step = self.budget[item] + 1
-        band = (np.repeat(where, counts) - self.at[posting]) // step
-        span = np.int64(2 * len(raw) + 4 * int(self.budget.max(initial=0)) + 4)
+        band = (np.repeat(where, counts) - self.at[posting]) // (self.budget[item] + 1)
+        span = 2 * (int(np.abs(band).max(initial=0)) + 2)
         key = item * span + band + span // 2
         found, shared = np.unique(np.concatenate([key, key - 1]), return_counts=True)
         item = found // span
-        enough = shared >= self.least[item]
+        enough = shared >= self.least[item] - self.left_out[item]
         item = item[enough]
-        return item, (found[enough] % span - span // 2) * (self.budget[item] + 1)
+        if len(item):
+            yield item, (found[enough] % span - span // 2) * (self.budget[item] + 1)
+
+    def _close(self, raw: bytes, item: int, lows: np.ndarray) -> np.ndarray:
+        """Those of an item's bands that also share enough of its short q-grams, common ones included."""
+        own, text = (np.ndarray(shape=(len(x) - SHORT_Q + 1,), dtype="<u4", buffer=x, strides=(1,)) for x in (self.items[item][1], raw))
+        edits = int(self.budget[item])
+        width, kept = 2 * (edits + 1), []
+        for part in np.array_split(lows, len(lows) * (len(own) + width) // MOST_SHARED + 1):
+            near = text.take(part[:, None] + np.arange(len(own) + width - 1), mode="clip")
+            shared = np.zeros((len(part), len(own)), dtype=bool)
+            for k in range(width):
+                shared |= near[:, k : k + len(own)] == own
+            kept.append(part[shared.sum(axis=1) >= len(own) - SHORT_Q * edits])
+        return np.concatenate(kept)
 
     def matches(self, raw: bytes) -> list[tuple[int, int, int]]:
         """Item id, edits and end offset of the closest occurrence of each passage near a candidate band."""
         text, out = np.frombuffer(raw, dtype=np.uint8), []
-        for item, low in zip(*self.candidates(raw)):
+        for item, low in self.candidates(raw):
             item_id, passage = self.items[item]
-            low, width = int(low), 2 * int(self.budget[item] + 1)
+            width = 2 * int(self.budget[item] + 1)
             a, b = max(0, low), min(len(raw), low + width + len(passage) - 1)
             exact = raw.find(passage, a, b)
             if exact >= 0:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import numpy as np
 
@@ -53,6 +54,14 @@ def test_equals_plain_search(spark, make_docs, monkeypatch):
         got = {(r["doc_id"], r["item_id"], r["edits"]) for r in dc.benchmark_leaks(make_docs(rows), bench).collect()}
         assert got == want
     assert len({e for _, _, e in want}) > 3
+    # Every q-gram counts as common, and few are counted at a time.
+    monkeypatch.setattr(dc, "COMMON", 0)
+    monkeypatch.setattr(dc, "MOST_SHARED", 200)
+    index, got = dc.PassageIndex([(k, dc.plain(p)) for k, p in items], 0.1), {}
+    for i, t in rows:
+        for k, edits, _ in index.matches(dc.plain(t)):
+            got[i, k] = min(edits, got.get((i, k), edits))
+    assert {(*pair, edits) for pair, edits in got.items()} == want
 
 
 def test_odd_rows(spark, make_docs):
@@ -69,3 +78,27 @@ def test_alignment_stays_in_its_band():
     text, passage = (np.frombuffer(x, dtype=np.uint8) for x in (b"xxabcdefgh", b"abcdefgh"))
     assert dc.aligned_edits(passage, text, 0, 4) == (0, 10)
     assert dc.aligned_edits(passage, text, 5, 2)[0] > 4
+
+
+def test_common_phrase_takes_little_memory():
+    """Made-up questions that all hold one phrase, and a text that repeats it; some questions occur with edits."""
+    r = random.Random(5)
+    word = lambda: "".join(r.choice("abcdefghijklmnop") for _ in range(r.randrange(3, 9)))
+    some = lambda n: " ".join(word() for _ in range(n))
+    items = [(k, f"{some(8)} which of the following {some(8)}".encode()) for k in range(3_000)]
+    text = " ".join(f"{some(6)} which of the following {some(6)}" for _ in range(500)).encode()
+    planted = [items[k][1] if k % 2 else items[k][1].replace(b"which", b"wich") for k in range(40, 60)]
+    text += b" " + b" ".join(planted)
+    index = dc.PassageIndex(items, 0.1)
+    tracemalloc.start()
+    found = {(item, edits) for item, edits, _ in index.matches(text)}
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == {(k, 1 - k % 2) for k in range(40, 60)}
+    assert peak < 100e6
+
+
+def test_periodic_passage_in_periodic_text(monkeypatch):
+    monkeypatch.setattr(dc, "MOST_SHARED", 10_000)
+    index = dc.PassageIndex([(7, b"ab" * 50)], 0.1)
+    assert min(index.matches(b"xy " * 40 + b"ab" * 2_000 + b"xy " * 40))[:2] == (7, 0)
