@@ -29,15 +29,22 @@ def python_ready(df: DataFrame) -> DataFrame:
     return df
 
 
-def keep_rows(docs: DataFrame, kept_ids: DataFrame) -> DataFrame:
-    """Rows of ``docs`` whose ``doc_id`` is in ``kept_ids``, one for each id, and every row without an id.
+def text_version(docs: DataFrame) -> Column:
+    """A number for the id and text of each row of ``docs``; null without an id."""
+    doc_id = F.col("doc_id").cast("long")
+    return F.when(doc_id.isNotNull(), F.xxhash64(doc_id, F.col("text").cast("string")))
 
-    The other columns travel as one struct, so their names cannot clash with anything.
+
+def keep_rows(docs: DataFrame, kept: DataFrame) -> DataFrame:
+    """One row of ``docs`` for each ``version`` (see ``text_version``) in ``kept``, and every row without an id.
+
+    Of rows with equal id and text, that whose JSON form has the smallest hash stays.  The columns travel as one struct, so
+    their names cannot clash with anything.
     """
-    rows = docs.select(F.col("doc_id").alias("id"), F.struct("*").alias("row"))
-    ids = kept_ids.select(F.col("doc_id").alias("id")).where("id IS NOT NULL")
-    one = rows.join(ids, "id", "left_semi").dropDuplicates(["id"])
-    return one.unionByName(rows.where("id IS NULL")).select("row.*")
+    rows = docs.select(text_version(docs).alias("version"), F.struct("*").alias("row"))
+    one = rows.join(kept.select("version"), "version", "left_semi").groupBy("version").agg(
+        F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row"))
+    return one.select("row.*").unionByName(rows.where("version IS NULL").select("row.*"))
 
 
 def drop_rows(docs: DataFrame, ids: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ludex.llm import hashing
-from ludex.llm.frames import components, group_bounds, keep_rows, python_ready, stored, whole_groups
+from ludex.llm.frames import components, group_bounds, keep_rows, python_ready, stored, text_version, whole_groups
 
 SHINGLE_WORDS = 5
 BANDS, ROWS = 24, 5
@@ -248,5 +248,13 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 85, miss: float = 1e-6
 
 
 def drop_near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
-    """``docs`` with one document of each near-duplicate group, that with the smallest id; same columns."""
-    return keep_rows(docs, near_duplicate_groups(docs, percent).where("kept"))
+    """``docs`` with one document of each near-duplicate group, that with the smallest id; same columns.
+
+    Rows that share an id are told apart by their texts, so a text is only dropped for one that it resembles.  Every row
+    without an id stays.
+    """
+    names = docs.select(text_version(docs).alias("version"), F.col("doc_id").cast("long").alias("name"), F.col("text"))
+    groups = near_duplicate_groups(names.select(F.col("version").alias("doc_id"), "text"), percent)
+    members = groups.select(F.col("doc_id").alias("version"), "component_id").join(names.drop("text").distinct(), "version")
+    kept = members.groupBy("component_id").agg(F.min(F.struct("name", "version")).alias("first")).select("first.version")
+    return keep_rows(docs, kept)

@@ -46,16 +46,20 @@ def allot(counts: dict[int, int], points: list[tuple[int, int]], shards: int) ->
             at += 1
 
 
-def assign_shards(docs: DataFrame, shards: int = 8, keep: Sequence[str] = ("*",)) -> DataFrame:
+def assign_shards(docs: DataFrame, shards: int = 8, keep: Sequence[str] = ("*",), scatter: bool = False) -> DataFrame:
     """``docs`` (``doc_id``, ``text``) with the ``shard`` of every row and its ``slot`` there, counted from 0.
 
     Returns ``row`` (the columns ``keep`` of the input), ``shard`` and ``slot``.  A row without an id is placed by its text.  Equal rows
-    are separate rows.  Slots follow the ring, so the same rows give the same shards.
+    are separate rows.  Slots follow the ring, so the same rows give the same shards.  Rows that share an id stand side by
+    side there; with ``scatter`` each has a place of its own, and every shard is in random order.
     """
     spark = docs.sparkSession
     text = F.col("text").cast("string")
     spot = F.when(F.col("doc_id").isNotNull(), F.xxhash64(F.col("doc_id").cast("long"))).otherwise(F.xxhash64(F.lit("text"), text))
     rows = docs.select(spot.alias("spot"), F.xxhash64(text).alias("version"), F.struct(*keep).alias("row"))
+    if scatter:
+        turn = F.row_number().over(Window.partitionBy("spot", "version").orderBy("spot"))
+        rows = rows.withColumn("spot", F.xxhash64("spot", "version", turn))
     rows = rows.withColumn("cell", F.pmod("spot", F.lit(CELLS)).cast("int"))
     counts = {r["cell"]: r["n"] for r in rows.groupBy("cell").agg(F.count("*").alias("n")).collect()}
     ranges = json.dumps(list(allot(counts, ring(spark, shards), shards)))

@@ -56,3 +56,10 @@ def test_odd_rows(make_docs):
     assert kept.columns == make_docs(rows).columns
     assert sorted((r["doc_id"] or 0, r["text"] or "") for r in kept.collect()) == [(0, ""), (0, "a b c"), (5, "a b c")]
     assert near_dedup.drop_near_duplicates(make_docs([])).count() == 0
+
+
+def test_one_id_with_several_texts(make_docs):
+    """Only texts that resemble another go, whatever ids they share."""
+    rows = [(3, "a b c d e f"), (5, "a b c d e f"), (5, "quite another text"), (5, None), (9, "Quite another text")]
+    kept = near_dedup.drop_near_duplicates(make_docs(rows)).collect()
+    assert sorted((r["doc_id"], r["text"] or "") for r in kept) == [(3, "a b c d e f"), (5, ""), (5, "quite another text")]
