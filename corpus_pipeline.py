@@ -34,9 +34,18 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def deal_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every document of the mix with its shard and its slot there."""
-    keep = [c for c in docs.columns if c not in ("shard", "slot")]
-    return sharding.assign_shards(docs, keep=keep).select("row.*", "shard", "slot")
+    """Every document of the mix with its ``shard`` and its ``slot`` there; repeats of a document are scattered.
+
+    Columns of the documents that have one of these names, in any case, get ``input_`` before it.
+    """
+    names, used = [], {"shard", "slot", *map(str.lower, docs.columns)}
+    for name in docs.columns:
+        if name.lower() in ("shard", "slot"):
+            while name.lower() in used:
+                name = "input_" + name
+            used.add(name.lower())
+        names.append(name)
+    return sharding.assign_shards(docs.toDF(*names), scatter=True).select("row.*", "shard", "slot")
 
 
 STAGES = [
