@@ -1,7 +1,7 @@
 """The relational tables the serving app reads: typed load, key checks and scans.
 
-Tables live in a Spark SQL database whose location is a shared folder, so any
-engine that reads Parquet tables can serve them.  ``read_jdbc`` reads the same
+The three tables are Parquet tables of one shared folder, so any engine that
+reads Parquet can serve them, and a load replaces all three in one step.  ``read_jdbc`` reads the same
 tables from an external database over JDBC, split into parallel range reads.
 """
 
@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ludex.sources.versions import current_version, new_version, publish
+
 # Declared column types of the three serving tables, in column order.
 TABLE_TYPES = {
     "boardgames": [
@@ -24,44 +26,48 @@ TABLE_TYPES = {
 
 PROFILE_QUERY = """
 SELECT u.user_name, r.item_id, b.name, b.categories, b.mechanics, r.rating
-FROM {db}.ratings r
-JOIN {db}.users u ON u.user_id = r.user_id
-JOIN {db}.boardgames b ON b.item_id = r.item_id
+FROM {ratings} r
+JOIN {users} u ON u.user_id = r.user_id
+JOIN {boardgames} b ON b.item_id = r.item_id
 """
 
 
-def create_database(spark: SparkSession, name: str, location: str) -> str:
-    """Create (if needed) the database ``name`` stored under ``location``."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}` LOCATION '{location}'")
-    return name
-
-
 def typed(df: DataFrame, table: str) -> DataFrame:
     """Cast ``df`` to the declared column types of ``table``."""
     return df.select(*[F.col(c).cast(t).alias(c) for c, t in TABLE_TYPES[table]])
 
 
-def load_table(spark: SparkSession, db: str, table: str, df: DataFrame) -> DataFrame:
-    """Drop and recreate ``db.table`` with its declared types, load ``df``, read it back."""
-    spark.sql(f"DROP TABLE IF EXISTS `{db}`.`{table}`")
-    cols = ", ".join(f"`{c}` {t}" for c, t in TABLE_TYPES[table])
-    spark.sql(f"CREATE TABLE `{db}`.`{table}` ({cols}) USING parquet")
-    typed(df, table).write.insertInto(f"`{db}`.`{table}`")
-    return spark.table(f"`{db}`.`{table}`")
-
-
-def load_all(spark: SparkSession, db: str, games: DataFrame, members: DataFrame, ratings: DataFrame) -> dict:
-    """Recreate and load boardgames, users and ratings; returns the loaded tables."""
+def _read(spark: SparkSession, version: str) -> dict[str, DataFrame]:
     return {
-        "boardgames": load_table(spark, db, "boardgames", games),
-        "users": load_table(spark, db, "users", members),
-        "ratings": load_table(spark, db, "ratings", ratings),
+        table: spark.read.schema(", ".join(f"`{c}` {t}" for c, t in columns)).parquet(f"{version}/{table}")
+        for table, columns in TABLE_TYPES.items()
     }
 
 
-def profile_scan(spark: SparkSession, db: str) -> DataFrame:
-    """The serving app's profile query over the loaded tables."""
-    return spark.sql(PROFILE_QUERY.format(db=f"`{db}`"))
+def load_tables(
+    folder: str, games: DataFrame, users: DataFrame, ratings: DataFrame, version: str | None = None
+) -> dict[str, DataFrame]:
+    """Replace the three tables of the database under ``folder`` together; returns the loaded tables.
+
+    The new tables are written beside the old ones and then switched in one step.  A load that stops earlier leaves the
+    old three in use, never a mixture.  ``version`` names a folder from ``new_version`` that holds other parts already.
+    """
+    spark, version = games.sparkSession, version or new_version(folder)
+    for table, rows in (("boardgames", games), ("users", users), ("ratings", ratings)):
+        typed(rows, table).write.parquet(f"{version}/{table}")
+    publish(spark, folder, version)
+    return _read(spark, version)
+
+
+def loaded_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The tables in use of the database under ``folder``, all three of one load."""
+    return _read(spark, current_version(spark, folder))
+
+
+def query(spark: SparkSession, folder: str, sql: str) -> DataFrame:
+    """Run a query over the tables in use; it names them ``{boardgames}``, ``{users}`` and ``{ratings}``."""
+    tables = loaded_tables(spark, folder)
+    return spark.sql(sql, **{name: df for name, df in tables.items() if f"{{{name}}}" in sql})
 
 
 def read_jdbc(
