@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ludex.functions.ordering import number_rows
+from ludex.operators import game_sets as related
 from ludex.operators import matrix, quality
 from ludex.operators.cleaning import build_users
 from ludex.session import run_folder
@@ -93,3 +94,8 @@ def ordered_slice(spark: SparkSession, base: str) -> DataFrame:
         .select("position", "item_id", "name")
     )
     return number_rows(rows, [F.col("position").asc()], name="offset").select("offset", "position", "item_id", "name")
+
+
+def game_sets(spark: SparkSession, base: str) -> DataFrame:
+    """Sets of games that expand or integrate with one another, one row per catalog game."""
+    return related.game_sets(Tables(spark, base).games)
