@@ -2,7 +2,7 @@
 
 Every language gets a model over runs of four characters, counted over all its texts.  The models live in arrays sorted
 by the packed run.  A text gets the language with the lowest cross-entropy per character.  Scores and the rejection limit
-are calibrated on a bounded sample of labelled texts.
+are calibrated on all labelled texts.
 
 Texts are read as lower-case letters; anything else is a space.  Letters beyond Latin-1 share a few code classes.
 """
@@ -13,7 +13,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ludex.llm import hashing
@@ -21,8 +21,8 @@ from ludex.llm.frames import python_ready
 
 ORDER = 4
 DISCOUNT = 0.75
-#: Runs that the model of one language keeps, the most frequent first; real languages have far fewer.
-MOST_RUNS = 500_000
+#: Sharpness that scores can have.
+HEATS = [2.0**k for k in range(-6, 3)]
 _SLOTS = 21
 _SPACE = 32
 _classes: list[np.ndarray] = []
@@ -148,18 +148,6 @@ class Languages:
             sums[filled] = np.add.reduceat(logs, (np.cumsum(counts) - counts)[filled], axis=0, dtype=np.float64)
         return -sums / np.maximum(counts, 1)[:, None], counts
 
-    def calibrate(self, entropy: np.ndarray, langs: list[str]) -> tuple[float, np.ndarray]:
-        """Sharpness of the score and each language's rejection limit, from the entropies of labelled texts."""
-        highest = np.full(len(self.names), np.inf)
-        if not langs:
-            return 1.0, highest
-        own, rows = np.array([self.names.index(x) for x in langs]), np.arange(len(langs))
-        loss = lambda heat: -np.log(scores(entropy, heat)[rows, own] + 1e-9).mean()
-        for k in np.unique(own):
-            mine = entropy[own == k, k]
-            highest[k] = mine.mean() + 4 * mine.std() + 0.1
-        return min((2.0**k for k in range(-6, 3)), key=loss), highest
-
 
 def scores(entropy: np.ndarray, heat: float) -> np.ndarray:
     """Share of each language in a softmax over the cross-entropies of a text."""
@@ -168,15 +156,33 @@ def scores(entropy: np.ndarray, heat: float) -> np.ndarray:
 
 
 def _measure(shared) -> Callable:
+    """By language, sums over labelled texts: their number, own entropy and its square, and the loss at each sharpness."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        model = shared.value
         for pdf in batches:
             texts = pdf["text"].tolist()
             for i, j in in_parts(texts):
-                entropy, counts = shared.value.entropies(texts[i:j])
-                yield pd.DataFrame({"lang": pdf["lang"].iloc[i:j], "entropy": list(entropy), "chars": counts})
+                entropy, counts = model.entropies(texts[i:j])
+                langs, entropy = pdf["lang"].to_numpy()[i:j][counts > 0], entropy[counts > 0]
+                own, rows = np.searchsorted(model.names, langs), np.arange(len(langs))
+                mine = entropy[rows, own]
+                found = {"lang": langs, "n": 1, "own": mine, "squares": mine**2}
+                losses = {f"loss{k}": -np.log(scores(entropy, heat)[rows, own] + 1e-9) for k, heat in enumerate(HEATS)}
+                yield pd.DataFrame(found | losses).groupby("lang", as_index=False).sum()
     return run
 
 
+def calibrate(known: DataFrame, shared) -> tuple[float, np.ndarray]:
+    """Sharpness of the score and each language's rejection limit, from all labelled texts (``text``, ``lang``)."""
+    sums = ["own", "squares", *(f"loss{k}" for k in range(len(HEATS)))]
+    parts = known.mapInPandas(_measure(shared), "lang string, n long, " + ", ".join(f"{name} double" for name in sums))
+    total = parts.groupBy("lang").agg(*[F.sum(name).alias(name) for name in ("n", *sums)]).toPandas().set_index("lang")
+    total = total.reindex(shared.value.names)
+    mean = total["own"] / total["n"]
+    spread = np.sqrt(np.maximum(total["squares"] / total["n"] - mean**2, 0))
+    return HEATS[int(np.argmin(total[sums[2:]].sum()))], (mean + 4 * spread + 0.1).fillna(np.inf).to_numpy()
+
+
 def _predict(shared, heat: float, highest: np.ndarray) -> Callable:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         model = shared.value
@@ -195,10 +201,10 @@ def _predict(shared, heat: float, highest: np.ndarray) -> Callable:
     return run
 
 
-def identify_languages(docs: DataFrame, labelled: DataFrame, sample: int = 2_000) -> DataFrame:
+def identify_languages(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     """The language of every text of ``docs`` (``doc_id``, ``text``), learnt from ``labelled`` (``text``, ``lang``).
 
-    All labelled texts are counted; ``sample`` of them, picked by hash, calibrate the scores.  Returns for each row
+    All labelled texts are counted, and all calibrate the scores.  Returns for each row
     ``doc_id``, ``lang_pred``, ``score`` (0 to 1), ``cross_entropy`` (nats per character) and ``accepted``: false for
     text that is unlike all the learnt languages.  A text that is null or has no letter gets ``und`` and score 0, as
     does every text if nothing is labelled.
@@ -207,18 +213,13 @@ def identify_languages(docs: DataFrame, labelled: DataFrame, sample: int = 2_000
     known = labelled.select(F.col("text").cast("string").alias("text"), F.col("lang").cast("string").alias("lang")
                             ).where("text IS NOT NULL AND lang IS NOT NULL")
     counts = known.mapInPandas(_count, "lang string, run long, n long").groupBy("lang", "run").agg(F.sum("n").alias("n"))
-    first = Window.partitionBy("lang").orderBy(F.desc("n"), "run")
-    table = counts.withColumn("place", F.row_number().over(first)).where(F.col("place") <= MOST_RUNS).drop("place").toArrow().to_pandas()
+    # Runs of four letters are bounded by the alphabets, however many texts there are.
+    table = counts.toArrow().to_pandas()
     if not len(table):
         return texts.select("doc_id", F.lit("und").alias("lang_pred"), F.lit(0.0).alias("score"),
                             F.lit(0.0).alias("cross_entropy"), F.lit(False).alias("accepted"))
     model = Languages({lang: KneserNey(t["run"].to_numpy(), t["n"].to_numpy()) for lang, t in table.groupby("lang")})
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    # Only hashes and entropies reach the driver; the sampled texts stay with the tasks.
-    hashed = known.withColumn("hash", F.xxhash64("text", "lang"))
-    last = hashed.select("hash").distinct().orderBy("hash").limit(sample).agg(F.max("hash")).first()[0]
-    picked = hashed.where(F.col("hash") <= F.lit(last)).dropDuplicates(["hash"]).select("text", "lang")
-    measured = picked.mapInPandas(_measure(shared), "lang string, entropy array<double>, chars long").where("chars > 0").collect()
-    heat, highest = model.calibrate(np.array([r["entropy"] for r in measured]), [r["lang"] for r in measured])
+    heat, highest = calibrate(known, shared)
     return texts.mapInPandas(_predict(shared, heat, highest),
                              "doc_id long, lang_pred string, score double, cross_entropy double, accepted boolean")

@@ -60,3 +60,21 @@ def test_held_out_accuracy(spark, make_docs):
     nothing = li.identify_languages(make_docs([(1, "a")]), known.limit(0)).collect()
     assert nothing[0]["lang_pred"] == "und"
     assert li.identify_languages(make_docs([]), known).count() == 0
+
+
+def test_every_labelled_text_calibrates_the_scores(spark):
+    r = random.Random(3)
+    # More texts than one batch of a task, nearly all of them different.
+    word = lambda letters: "".join(r.choice(letters) for _ in range(r.randrange(2, 9)))
+    rows = [(" ".join(word(x) for _ in range(4)), lang) for _ in range(1200) for lang, x in (("xx", "abcde"), ("yy", "cdefgh"))]
+    models = {}
+    for lang in ("xx", "yy"):
+        runs, n = np.unique(li.letter_runs([t for t, x in rows if x == lang])[0], return_counts=True)
+        models[lang] = li.KneserNey(runs.astype(np.int64), n)
+    model = li.Languages(models)
+    heat, highest = li.calibrate(spark.createDataFrame([*rows, ("12", "xx")], "text string, lang string"), spark.sparkContext.broadcast(model))
+    entropy, own = model.entropies([t for t, _ in rows])[0], np.array([lang == "yy" for _, lang in rows]).astype(int)
+    mine = entropy[np.arange(len(rows)), own]
+    assert np.allclose(highest, [mine[own == k].mean() + 4 * mine[own == k].std() + 0.1 for k in (0, 1)])
+    loss = [-np.log(li.scores(entropy, h)[np.arange(len(rows)), own] + 1e-9).mean() for h in li.HEATS]
+    assert heat == li.HEATS[int(np.argmin(loss))]
