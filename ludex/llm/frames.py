@@ -58,6 +58,16 @@ def bind(value: Column, use) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def in_slices(batches: Iterable[pd.DataFrame], column: str, most: int = 1 << 22) -> Iterator[pd.DataFrame]:
+    """Cut ``batches`` into frames whose values in ``column`` are about ``most`` long together; a longer one gets a frame of its own."""
+    for batch in batches:
+        part = np.cumsum([len(value or "") for value in batch[column]], dtype=np.int64) // most
+        cuts = [0, *(np.flatnonzero(np.diff(part)) + 1), len(batch)]
+        for start, end in zip(cuts, cuts[1:]):
+            if end > start:
+                yield batch.iloc[start:end]
+
+
 def whole_groups(batches: Iterable[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
     """Regroup sorted batches so that no group of ``keys`` is cut: each frame holds one or more whole groups."""
     held: list[pd.DataFrame] = []

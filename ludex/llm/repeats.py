@@ -19,14 +19,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ludex.llm import hashing
-from ludex.llm.frames import python_ready, stored, whole_groups
+from ludex.llm.frames import in_slices, python_ready, stored, whole_groups
 
 WINDOW = 50
 MINIMISER_WORDS = 10
 #: Longest run of windows in one packed string.
 RUN = 256
-#: Packed strings that one bucket sorts in memory; the windows of larger buckets are aggregated by Spark.
-CROWD = 50_000
+#: Words in the packed strings that one bucket sorts in memory; the windows of larger buckets are aggregated by Spark.
+CROWD = 1_000_000
+#: Length of the texts whose runs are packed at a time; packed strings overlap, so they are several times as long.
+PACKED_AT_ONCE = 1 << 21
 
 
 def sliding_min(x: np.ndarray, width: int) -> np.ndarray:
@@ -58,7 +60,7 @@ def _raw(text: str | None) -> bytes:
 
 
 def _scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
+    for pdf in in_slices(batches, "text"):
         rows = []
         for text, words in zip(pdf["text"], hashing.word_hashes(pdf["text"])):
             digest = hashlib.sha256(b" ".join(_raw(text).split())).hexdigest()
@@ -68,7 +70,7 @@ def _scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
+    for pdf in in_slices(batches, "text", PACKED_AT_ONCE):
         rows = []
         for doc_id, version, text, runs in zip(pdf["doc_id"], pdf["version"], pdf["text"], pdf["runs"]):
             words = _raw(text).split()
@@ -91,7 +93,7 @@ def _windows(pdf: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def _sort_buckets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Spans of words whose windows also occur in a document with a smaller id."""
-    for pdf in whole_groups(batches, ["minimiser"]):
+    for pdf in whole_groups(in_slices(batches, "packed"), ["minimiser"]):
         row, at, window = _windows(pdf)
         ids, bucket = pdf["doc_id"].to_numpy()[row], pdf["minimiser"].to_numpy()[row]
         order = np.lexsort((ids, window, bucket))
@@ -113,17 +115,16 @@ def _sort_buckets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _single_windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
-        if len(pdf):
-            row, at, window = _windows(pdf)
-            one = pdf.iloc[row]
-            yield pd.DataFrame({"minimiser": one["minimiser"].to_numpy(), "window": window.view(np.int64),
-                                "doc_id": one["doc_id"].to_numpy(), "version": one["version"].to_numpy(),
-                                "start": one["start"].to_numpy() + at})
+    for pdf in in_slices(batches, "packed"):
+        row, at, window = _windows(pdf)
+        one = pdf.iloc[row]
+        yield pd.DataFrame({"minimiser": one["minimiser"].to_numpy(), "window": window.view(np.int64),
+                            "doc_id": one["doc_id"].to_numpy(), "version": one["version"].to_numpy(),
+                            "start": one["start"].to_numpy() + at})
 
 
 def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
+    for pdf in in_slices(batches, "text"):
         rows = []
         for doc_id, version, text, spans in zip(pdf["doc_id"], pdf["version"], pdf["text"], pdf["spans"]):
             words = _raw(text).split()
@@ -155,7 +156,7 @@ def repeated_passages(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.col("minimisers").alias("minimiser"), F.col("starts").alias("start"), F.col("lengths").alias("length"))).alias("r")
     ).select("doc_id", "version", "r.*")
     common = runs.groupBy("minimiser").agg(
-        F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), (F.count("*") > CROWD).alias("crowded")
+        F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), (F.sum(F.col("length") + (WINDOW - 1)) > CROWD).alias("crowded")
     ).where("low < high").drop("low", "high")
     marked = runs.join(common, "minimiser").groupBy("doc_id", "version").agg(
         F.collect_list(F.struct("minimiser", "crowded", "start", "length")).alias("runs"))

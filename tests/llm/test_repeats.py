@@ -6,6 +6,7 @@ import hashlib
 import random
 import re
 
+import pandas as pd
 import pytest
 
 from ludex.llm import repeats
@@ -56,3 +57,13 @@ def test_odd_rows(make_docs):
     assert sorted((r["doc_id"] or 0, r["n_words"], r["n_removed"]) for r in summary.collect()) == [
         (0, 60, 0), (2, 1, 0), (2, 60, 0), (2, 60, 0), (7, 60, 60)]
     assert repeats.repeated_passages(make_docs([]))[0].count() == 0
+
+
+def test_packs_few_texts_at_a_time():
+    """Packed strings of a large batch of made-up texts come in frames of bounded size, with none missing."""
+    text = " ".join(f"word{k}" for k in range(2000))
+    runs = [{"minimiser": k, "crowded": False, "start": 20 * k, "length": 20} for k in range(95)]
+    batch = pd.DataFrame({"doc_id": range(1000), "version": 0, "text": text, "runs": [runs] * 1000})
+    sizes = [(len(part), part["packed"].map(len).sum()) for part in repeats._pack(iter([batch]))]
+    assert sum(rows for rows, _ in sizes) == 95_000
+    assert max(size for _, size in sizes) < 5 * repeats.PACKED_AT_ONCE
