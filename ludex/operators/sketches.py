@@ -5,22 +5,21 @@
   exactly, so small counts carry no error.
 - Rating quantiles per game: Greenwald-Khanna summaries
   (``percentile_approx``), exact when a game has few ratings.
-- Cosine neighbours: random projection to a few hundred dimensions, exact
-  blocked search there for a short candidate list, then exact re-ranking of
-  those candidates on the sparse vectors, so every reported distance is exact.
+- Cosine neighbours: sparse random projection to a fixed number of components,
+  however many games there are, exact blocked search there for a short candidate
+  list, then exact re-ranking of those candidates on the full vectors, so every
+  reported distance is exact.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ludex.operators.blocked import dense_rows, nearest_neighbors, sparse_rows
+from ludex.operators.blocked import nearest_neighbors, pair_distances, sparse_rows
 from ludex.operators.matrix import query_vectors, rating_matrix
 from ludex.operators.neighbors import candidate_users
-from ludex.session import ensure_importable
+from ludex.session import written_once
 
 
 def approx_distinct_raters(log: DataFrame, rsd: float = 0.01, exact_below: int = 500) -> DataFrame:
@@ -65,87 +64,28 @@ def approx_rating_quantiles(ratings: DataFrame, accuracy: int = 10_000) -> DataF
     )
 
 
-def _splitmix(x: np.ndarray) -> np.ndarray:
-    z = x + np.uint64(0x9E3779B97F4A7C15)
-    z = (z ^ (z >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    z = (z ^ (z >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return z ^ (z >> np.uint64(31))
-
-
-def gaussian_rows(items: np.ndarray, dims: int, seed: int) -> np.ndarray:
-    """Seeded standard-normal projection rows, one per game id, by hashing.
-
-    Each entry depends only on (seed, game id, component), so every task
-    builds the same rows without shipping a matrix.
-    """
-    with np.errstate(over="ignore"):
-        base = items.astype(np.uint64)[:, None] * np.uint64(2 * dims) + np.arange(dims, dtype=np.uint64)[None, :] * np.uint64(2)
-        salt = _splitmix(np.uint64(seed) * np.ones(1, dtype=np.uint64))[0]
-        h1 = _splitmix(base ^ salt)
-        h2 = _splitmix((base + np.uint64(1)) ^ salt)
-    u1 = ((h1 >> np.uint64(11)).astype(np.float64) + 0.5) / float(1 << 53)
-    u2 = ((h2 >> np.uint64(11)).astype(np.float64) + 0.5) / float(1 << 53)
-    return np.sqrt(-2.0 * np.log(u1)) * np.cos(2.0 * np.pi * u2)
-
-
-def project(rows: DataFrame, dims: int, seed: int) -> DataFrame:
-    """Random projection of sparse rows ``(user_id, keys, vals)`` to ``dims`` components."""
-    ensure_importable(rows.sparkSession)
-
-    def run(batches):
-        for pdf in batches:
-            out = []
-            for keys, vals in zip(pdf["keys"], pdf["vals"]):
-                k = np.asarray(keys, dtype=np.int64)
-                out.append(np.asarray(vals, dtype=np.float64) @ gaussian_rows(k, dims, seed) if len(k) else np.zeros(dims))
-            yield pd.DataFrame({"user_id": pdf["user_id"].to_numpy(), "features": out})
-
-    return rows.select("user_id", "keys", "vals").mapInPandas(run, "user_id long, features array<double>")
+def hashed_rows(values: DataFrame, dims: int, seed: int) -> DataFrame:
+    """Sparse rows of ``values`` (user_id, item_id, value) after a random projection that adds each game, with a random sign, to one of ``dims`` components."""
+    component = F.pmod(F.xxhash64("item_id", F.lit(seed)), F.lit(dims)).alias("component")
+    sign = F.when(F.xxhash64("item_id", F.lit(seed + 1)) < 0, -1.0).otherwise(1.0)
+    return sparse_rows(values.groupBy("user_id", component).agg(F.sum(sign * F.col("value")).alias("value")), "user_id", "component", "value")
 
 
 def approx_cosine_neighbors(
     ratings: DataFrame,
     members: DataFrame,
     k: int = 20,
-    dims: int = 256,
+    dims: int = 4096,
     candidates: int = 60,
     seed: int = 7,
     block_size: int = 2048,
 ) -> DataFrame:
     """Approximately the k nearest users of every target, with exact distances."""
     q = query_vectors(ratings)
-    x = rating_matrix(ratings)
-    targets = project(sparse_rows(q, "user_id", "item_id", "value"), dims, seed)
-    stored = project(sparse_rows(x, "user_id", "item_id", "value"), dims, seed)
-    short = nearest_neighbors(
-        dense_rows(targets, "user_id", "features"), dense_rows(stored, "user_id", "features"), candidates, block_size
-    ).select("user_id", "neighbor_id")
-    qn = sparse_rows(q, "user_id", "item_id", "value").select("user_id", F.col("norm").alias("qn"))
-    xn = sparse_rows(x, "user_id", "item_id", "value").select(F.col("user_id").alias("neighbor_id"), F.col("norm").alias("xn"))
-    dots = (
-        short.join(q.select("user_id", "item_id", F.col("value").alias("qv")), "user_id")
-        .join(x.select(F.col("user_id").alias("neighbor_id"), "item_id", F.col("value").alias("xv")), ["neighbor_id", "item_id"])
-        .groupBy("user_id", "neighbor_id")
-        .agg(F.sum(F.col("qv") * F.col("xv")).alias("dot"))
-    )
-    known = candidate_users(members, ratings).select(F.col("user_id").alias("neighbor_id"))
-    scored = (
-        short.join(known, "neighbor_id", "left_semi")
-        .join(dots, ["user_id", "neighbor_id"], "left")
-        .join(qn, "user_id")
-        .join(xn, "neighbor_id", "left")
-        .select(
-            "user_id",
-            "neighbor_id",
-            F.round(
-                F.when(
-                    (F.col("qn") > 0) & (F.col("xn") > 0),
-                    1 - F.coalesce("dot", F.lit(0.0)) / (F.col("qn") * F.col("xn")),
-                ).otherwise(F.lit(1.0)),
-                9,
-            ).alias("distance"),
-        )
-    )
+    x = rating_matrix(ratings).join(candidate_users(members, ratings), "user_id", "left_semi")
+    short = nearest_neighbors(hashed_rows(q, dims, seed), hashed_rows(x, dims, seed), candidates, block_size)
+    targets, stored = (written_once(sparse_rows(rows, "user_id", "item_id", "value"), "approx_neighbors") for rows in (q, x))
+    scored = pair_distances(short, targets.withColumnRenamed("user_id", "id"), stored.withColumnRenamed("user_id", "id"))
     w = Window.partitionBy("user_id").orderBy(
         F.col("distance").asc(), (F.col("neighbor_id") != F.col("user_id")).asc(), F.col("neighbor_id").asc()
     )
