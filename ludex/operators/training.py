@@ -1,9 +1,9 @@
 """Fitting the factor model: NNDSVD start and accelerated alternating descent.
 
 Start (Boutsidis and Gallopoulos 2008): the leading singular triplets of the
-zero-filled matrix come from MLlib's distributed SVD (ARPACK over distributed
-Gram-vector products; only the game-side vectors, bounded by the catalog,
-reach the driver).  Each component keeps the stronger of the positive and
+zero-filled matrix come from block Lanczos steps, each of them one pass over the stored
+ratings for 50 vectors at a time; only the game-side vectors, bounded by the
+catalog, reach the driver.  Each component keeps the stronger of the positive and
 negative parts of its singular vectors.
 
 Fit: 1/2 |X - WH|^2 + alpha/2 (|W|^2 + |H|^2) is minimised by coordinate
@@ -18,7 +18,7 @@ checkpoint and a lost executor costs the repeat of its tasks in one sweep.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -26,11 +26,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ludex.functions.ordering import number_rows
+from ludex.operators.blocked import sparse_rows
 from ludex.operators.factorization import ALPHA, MAX_BROADCAST_VALUES, RANK, ItemFactors, fold_in, user_rows
 from ludex.session import ensure_checkpoint_dir, ensure_importable
 
 #: Descent sweeps over the item factors for each pass over the ratings.
 ITEM_SWEEPS = 5
+#: Games whose sums travel in one row.
+GAME_BLOCK = 1024
+#: Blocks of vectors in the basis in which singular vectors are sought.
+BASIS_BLOCKS = 6
 
 
 def _indexed(x: DataFrame) -> tuple[DataFrame, DataFrame, int]:
@@ -42,6 +47,80 @@ def _indexed(x: DataFrame) -> tuple[DataFrame, DataFrame, int]:
     return x.join(F.broadcast(items), "item_id"), items, n
 
 
+def _flat(pdf: pd.DataFrame, users: int = 2048) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Game indexes, values and lengths of the sparse rows of some users after another."""
+    for i in range(0, len(pdf), users):
+        keys, vals = pdf["keys"].iloc[i : i + users], pdf["vals"].iloc[i : i + users]
+        yield np.concatenate(list(keys)), np.concatenate(list(vals)), np.array([len(k) for k in keys])
+
+
+def _times(cols: np.ndarray, vals: np.ndarray, lengths: np.ndarray, v: np.ndarray) -> np.ndarray:
+    """Sparse rows times ``v``."""
+    return np.add.reduceat(vals[:, None] * v[cols], np.cumsum(lengths) - lengths, axis=0)
+
+
+def _gram_times(rows: DataFrame, v: np.ndarray) -> np.ndarray:
+    """X'X times the columns of ``v`` in one pass over the sparse ``rows`` of X; tasks return sums by blocks of games."""
+    shared = rows.sparkSession.sparkContext.broadcast(v)
+
+    def sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        vectors = shared.value
+        out = np.zeros_like(vectors)
+        for pdf in batches:
+            for cols, vals, lengths in _flat(pdf):
+                made = _times(cols, vals, lengths, vectors)
+                order = np.argsort(cols, kind="stable")
+                games, first = np.unique(cols[order], return_index=True)
+                owner = np.repeat(np.arange(len(lengths)), lengths)[order]
+                out[games] += np.add.reduceat(vals[order, None] * made[owner], first, axis=0)
+        for at in range(0, len(out), GAME_BLOCK):
+            if out[at : at + GAME_BLOCK].any():
+                yield pd.DataFrame({"at": [at], "part": [out[at : at + GAME_BLOCK].tobytes()]})
+
+    def add(parts: pd.DataFrame) -> pd.DataFrame:
+        total = sum(np.frombuffer(part) for part in parts["part"])
+        return pd.DataFrame({"at": parts["at"].iloc[:1], "part": [total.tobytes()]})
+
+    schema = "at long, part binary"
+    total = np.zeros(v.shape)
+    for row in rows.select("keys", "vals").mapInPandas(sums, schema).groupBy("at").applyInPandas(add, schema).collect():
+        total[row["at"] : row["at"] + GAME_BLOCK] = np.frombuffer(row["part"]).reshape(-1, v.shape[1])
+    shared.destroy()
+    return total
+
+
+def leading_vectors(times: Callable[[np.ndarray], np.ndarray], n: int, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The k largest eigenvalues of a symmetric n x n matrix, given by its product ``times``, and their vectors.
+
+    Block Lanczos with restarts: each product takes a block of k vectors, and when the basis is full, its best vectors stay.
+    """
+    most = BASIS_BLOCKS * k
+    if n <= most:
+        values, vectors = np.linalg.eigh(times(np.eye(n)))
+        return values[::-1][:k], vectors[:, ::-1][:, :k]
+    block = np.linalg.qr(np.random.default_rng(0).standard_normal((n, k)))[0]
+    basis, inner = np.empty((n, 0)), np.empty((0, 0))
+    while True:
+        image = times(block)
+        basis = np.hstack([basis, block])
+        column = basis.T @ image
+        inner = np.block([[inner, column[:-k]], [column[:-k].T, (column[-k:] + column[-k:].T) / 2]])
+        image -= basis @ column
+        image -= basis @ (basis.T @ image)
+        block, link = np.linalg.qr(image)
+        values, turn = np.linalg.eigh(inner)
+        values, turn = values[::-1], turn[:, ::-1]
+        left = np.linalg.norm(link @ turn[-k:, :k], axis=0)
+        if (left <= np.maximum(1e-10 * values[:k], 1e-13 * values[0])).all():
+            return values[:k], basis @ turn[:, :k]
+        if basis.shape[1] + k > min(most, n):
+            keep = min(most, n) // 2
+            basis, inner = basis @ turn[:, :keep], np.diag(values[:keep])
+        # Vectors that have nothing new left are replaced by others outside the basis.
+        for _ in range(2):
+            block = np.linalg.qr(block - basis @ (basis.T @ block))[0]
+
+
 def nndsvd_start(x: DataFrame, rank: int = RANK) -> DataFrame:
     """NNDSVD starting factors of the zero-filled matrix ``x`` (user_id, item_id, value).
 
@@ -49,33 +128,27 @@ def nndsvd_start(x: DataFrame, rank: int = RANK) -> DataFrame:
     columns); entries below 1e-6 are 0.  Components beyond the matrix rank
     are zero.  An empty ``x`` gives no rows.
     """
-    from pyspark.mllib.linalg import Vectors
-    from pyspark.mllib.linalg.distributed import IndexedRow, IndexedRowMatrix
-
     spark = x.sparkSession
     ensure_importable(spark)
-    rows, items, n = _indexed(x)
-    users = number_rows(x.select("user_id").distinct(), [F.col("user_id").asc()], name="row")
-    m = users.count()
+    ensure_checkpoint_dir(spark)
+    cells, items, n = _indexed(x)
+    rows = sparse_rows(cells, "user_id", "col", "value").select("user_id", "keys", "vals").checkpoint()
+    m = rows.count()
     if m == 0:
         return spark.createDataFrame([], "side string, id long, features array<double>")
-    k = min(rank, n, m)
-    per_user = rows.join(users, "user_id").groupBy("row").agg(
-        F.array_sort(F.collect_list(F.struct("col", "value"))).alias("cells")
-    )
-    width = n
-
-    def to_row(r):
-        return IndexedRow(r["row"], Vectors.sparse(width, [c["col"] for c in r["cells"]], [c["value"] for c in r["cells"]]))
-
-    matrix = IndexedRowMatrix(per_user.rdd.map(to_row), m, n)
-    svd = matrix.computeSVD(k, computeU=True, rCond=1e-12)
-    s = np.asarray(svd.s.toArray())
-    v = np.asarray(svd.V.toArray())  # n x k on the driver (bounded by the catalog)
-    k = len(s)
-    u_rows = spark.createDataFrame(
-        svd.U.rows.map(lambda r: (int(r.index), [float(z) for z in r.vector.toArray()])), "row long, u array<double>"
-    )
+    squares, v = leading_vectors(lambda block: _gram_times(rows, block), n, min(rank, n, m))
+    # Smaller ones are what rounding leaves of zeros.
+    k = max(1, int((squares > 1e-13 * squares[0]).sum()))
+    s, v = np.sqrt(np.maximum(squares[:k], 0.0)), v[:, :k]
+    right = spark.sparkContext.broadcast(v / np.where(s > 0, s, 1.0))
+
+    def left_vectors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            made = [_times(*part, right.value) for part in _flat(pdf)]
+            if made:
+                yield pd.DataFrame({"user_id": pdf["user_id"].to_numpy(), "u": list(np.concatenate(made))})
+
+    u_rows = rows.mapInPandas(left_vectors, "user_id long, u array<double>")
     # Norms of the positive and negative parts of every left singular vector.
     sums = u_rows.select(
         F.posexplode("u").alias("j", "val")
@@ -119,9 +192,9 @@ def nndsvd_start(x: DataFrame, rank: int = RANK) -> DataFrame:
                     w[j] = cw[j] * (max(uu[j], 0.0) if pos[j] else max(-uu[j], 0.0))
                 w[w < 1e-6] = 0.0
                 feats.append(w)
-            yield pd.DataFrame({"row": pdf["row"], "features": feats})
+            yield pd.DataFrame({"user_id": pdf["user_id"], "features": feats})
 
-    w = u_rows.mapInPandas(w_rows, "row long, features array<double>").join(users, "row")
+    w = u_rows.mapInPandas(w_rows, "user_id long, features array<double>")
     item_pdf = items.toPandas().sort_values("col")
     h_df = spark.createDataFrame(
         pd.DataFrame({"id": item_pdf["item_id"].to_numpy(), "features": h[item_pdf["col"].to_numpy()].tolist()}),

@@ -5,7 +5,7 @@ from __future__ import annotations
 import duckdb
 import numpy as np
 
-from ludex.operators.training import nndsvd_start
+from ludex.operators.training import leading_vectors, nndsvd_start
 from ludex.plans import model as model_jobs
 
 
@@ -67,3 +67,16 @@ def test_start_of_few_games_keeps_every_component(spark):
     for side, want in (("user", w), ("item", h.T)):
         found = {a["id"]: a["features"] for a in got if a["side"] == side}
         assert np.allclose([found[k] for k in range(len(want))], want, atol=1e-8), side
+
+
+def test_start_of_many_games_needs_few_passes():
+    """The basis of singular vectors is filled and started again here, also beyond the rank of the matrix."""
+    r = np.random.default_rng(5)
+    x = np.where(r.random((900, 400)) < 0.05, r.integers(1, 11, (900, 400)), 0) / np.arange(1, 401) ** 0.5
+    for matrix, k in ((x, 20), (x[:15], 15), (np.vstack([x[:9]] * 3), 20)):
+        gram, passes = matrix.T @ matrix, []
+        values, vectors = leading_vectors(lambda v: passes.append(1) or gram @ v, 400, k)
+        want = np.linalg.svd(matrix, compute_uv=False)[:k] ** 2
+        assert np.allclose(values, want, atol=1e-9 * want[0]) and len(passes) < 60
+        assert np.allclose(vectors.T @ vectors, np.eye(k), atol=1e-9)
+        assert np.allclose(gram @ vectors, vectors * values, atol=1e-9 * want[0])
