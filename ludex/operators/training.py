@@ -19,6 +19,7 @@ checkpoint and a lost executor costs the repeat of its tasks in one sweep.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -27,11 +28,13 @@ from pyspark.sql import functions as F
 
 from ludex.functions.ordering import number_rows
 from ludex.operators.blocked import sparse_rows
-from ludex.operators.factorization import ALPHA, MAX_BROADCAST_VALUES, RANK, ItemFactors, fold_in, user_rows
+from ludex.operators.factorization import ALPHA, DESCENT_ROWS, MAX_BROADCAST_VALUES, RANK, ItemFactors, descend, fold_in, user_rows
 from ludex.session import ensure_checkpoint_dir, ensure_importable
 
 #: Descent sweeps over the item factors for each pass over the ratings.
 ITEM_SWEEPS = 5
+#: Ratings that a task takes in a sweep, at most.
+TASK_RATINGS = 1 << 20
 #: Games whose sums travel in one row.
 GAME_BLOCK = 1024
 #: Blocks of vectors in the basis in which singular vectors are sought.
@@ -54,37 +57,67 @@ def _flat(pdf: pd.DataFrame, users: int = 2048) -> Iterator[tuple[np.ndarray, np
         yield np.concatenate(list(keys)), np.concatenate(list(vals)), np.array([len(k) for k in keys])
 
 
+def _few(lengths: np.ndarray, rows: int = 128) -> Iterator[tuple[slice, slice]]:
+    """A few sparse rows after another, so that what is made of their entries stays in the processor's cache; and these entries."""
+    ends = np.append(0, np.cumsum(lengths))
+    for i in range(0, len(lengths), rows):
+        yield slice(i, i + rows), slice(ends[i], ends[min(i + rows, len(lengths))])
+
+
 def _times(cols: np.ndarray, vals: np.ndarray, lengths: np.ndarray, v: np.ndarray) -> np.ndarray:
     """Sparse rows times ``v``."""
-    return np.add.reduceat(vals[:, None] * v[cols], np.cumsum(lengths) - lengths, axis=0)
+    out = np.empty((len(lengths), v.shape[1]))
+    for rows, part in _few(lengths):
+        made = v[cols[part]]
+        made *= vals[part, None]
+        np.add.reduceat(made, np.cumsum(lengths[rows]) - lengths[rows], axis=0, out=out[rows])
+    return out
 
 
-def _gram_times(rows: DataFrame, v: np.ndarray) -> np.ndarray:
-    """X'X times the columns of ``v`` in one pass over the sparse ``rows`` of X; tasks return sums by blocks of games."""
-    shared = rows.sparkSession.sparkContext.broadcast(v)
+def _add_transposed(out: np.ndarray, cols: np.ndarray, vals: np.ndarray, lengths: np.ndarray, made: np.ndarray) -> None:
+    """Add the transposed sparse rows times ``made``, which has a row for each of them, to ``out``."""
+    for rows, part in _few(lengths):
+        order = np.argsort(cols[part], kind="stable")
+        games, first = np.unique(cols[part][order], return_index=True)
+        owner = np.repeat(np.arange(rows.start, rows.start + len(lengths[rows])), lengths[rows])[order]
+        each = made[owner]
+        each *= vals[part][order, None]
+        out[games] += np.add.reduceat(each, first, axis=0)
+
+
+def _summed(rows: DataFrame, shape: tuple[int, int], add: Callable[[np.ndarray, Iterator], None]) -> np.ndarray:
+    """The sum over all tasks of what ``add`` puts into an array of ``shape`` for the sparse ``rows``, in one pass over them.
+
+    ``add`` gets the array and the parts that ``_flat`` gives.  Tasks return their arrays by blocks of games.
+    """
 
     def sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        vectors = shared.value
-        out = np.zeros_like(vectors)
-        for pdf in batches:
-            for cols, vals, lengths in _flat(pdf):
-                made = _times(cols, vals, lengths, vectors)
-                order = np.argsort(cols, kind="stable")
-                games, first = np.unique(cols[order], return_index=True)
-                owner = np.repeat(np.arange(len(lengths)), lengths)[order]
-                out[games] += np.add.reduceat(vals[order, None] * made[owner], first, axis=0)
+        out = np.zeros(shape)
+        add(out, (part for pdf in batches for part in _flat(pdf)))
         for at in range(0, len(out), GAME_BLOCK):
             if out[at : at + GAME_BLOCK].any():
                 yield pd.DataFrame({"at": [at], "part": [out[at : at + GAME_BLOCK].tobytes()]})
 
-    def add(parts: pd.DataFrame) -> pd.DataFrame:
+    def total_of(parts: pd.DataFrame) -> pd.DataFrame:
         total = sum(np.frombuffer(part) for part in parts["part"])
         return pd.DataFrame({"at": parts["at"].iloc[:1], "part": [total.tobytes()]})
 
     schema = "at long, part binary"
-    total = np.zeros(v.shape)
-    for row in rows.select("keys", "vals").mapInPandas(sums, schema).groupBy("at").applyInPandas(add, schema).collect():
-        total[row["at"] : row["at"] + GAME_BLOCK] = np.frombuffer(row["part"]).reshape(-1, v.shape[1])
+    total = np.zeros(shape)
+    for row in rows.select("keys", "vals").mapInPandas(sums, schema).groupBy("at").applyInPandas(total_of, schema).collect():
+        total[row["at"] : row["at"] + GAME_BLOCK] = np.frombuffer(row["part"]).reshape(-1, shape[1])
+    return total
+
+
+def _gram_times(rows: DataFrame, v: np.ndarray) -> np.ndarray:
+    """X'X times the columns of ``v`` in one pass over the sparse ``rows`` of X."""
+    shared = rows.sparkSession.sparkContext.broadcast(v)
+
+    def add(out: np.ndarray, parts: Iterator) -> None:
+        for cols, vals, lengths in parts:
+            _add_transposed(out, cols, vals, lengths, _times(cols, vals, lengths, shared.value))
+
+    total = _summed(rows, v.shape, add)
     shared.destroy()
     return total
 
@@ -205,57 +238,39 @@ def nndsvd_start(x: DataFrame, rank: int = RANK) -> DataFrame:
     )
 
 
-def _cd_sweep(p: np.ndarray, gram: np.ndarray, rhs: np.ndarray) -> float:
-    """One cyclic coordinate-descent sweep in place over the rows of ``p``; returns the violation."""
-    violation = 0.0
-    for t in range(p.shape[1]):
-        grad = p @ gram[:, t] - rhs[:, t]
-        pg = np.where(p[:, t] == 0, np.minimum(grad, 0.0), grad)
-        violation += float(np.abs(pg).sum())
-        if gram[t, t] > 0:
-            p[:, t] = np.maximum(0.0, p[:, t] - grad / gram[t, t])
-    return violation
-
-
-def _solve_users(gram: np.ndarray, rhs: np.ndarray) -> np.ndarray:
-    """Best non-negative factors for every row of ``rhs``, to a ten-millionth of the first violation."""
-    w = np.zeros_like(rhs)
-    first = _cd_sweep(w, gram, rhs)
-    while first > 0 and _cd_sweep(w, gram, rhs) > 1e-7 * first:
-        pass
-    return w
+def _descended(factors: np.ndarray, gram: np.ndarray, rhs: np.ndarray, sweeps: int | None = None) -> np.ndarray:
+    """Non-negative ``factors`` after some descent sweeps, or when a ten-millionth of the first violation is left."""
+    out = np.empty_like(factors)
+    for i in range(0, len(factors), DESCENT_ROWS):
+        p, b = (np.array(side[i : i + DESCENT_ROWS].T, order="C") for side in (factors, rhs))
+        first = None
+        for _ in count() if sweeps is None else range(sweeps):
+            violation = float(np.diag(gram) @ descend(p, gram, b).sum(axis=1))
+            first = violation if first is None else first
+            if violation <= 1e-7 * first and sweeps is None:
+                break
+        out[i : i + DESCENT_ROWS] = p.T
+    return out
 
 
 def _item_sums(rows: DataFrame, ids: np.ndarray, h: np.ndarray, alpha: float) -> tuple[np.ndarray, np.ndarray]:
     """X'W and W'W for the best W given ``h``, in one pass over the users' ratings."""
-    r = h.shape[1]
-    names = [f"f{j}" for j in range(r)]
+    n, r = h.shape
     shared = rows.sparkSession.sparkContext.broadcast((ids, h))
 
-    def sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def add(out: np.ndarray, parts: Iterator) -> None:
         item_ids, hh = shared.value
         gram = hh.T @ hh + alpha * np.eye(r)
-        xtw, wtw = np.zeros_like(hh), np.zeros((r, r))
-        for pdf in batches:
-            cells = [(np.searchsorted(item_ids, keys), np.asarray(vals)) for keys, vals in zip(pdf["keys"], pdf["vals"])]
-            w = _solve_users(gram, np.array([vals @ hh[at] for at, vals in cells]).reshape(-1, r))
-            for (at, vals), user in zip(cells, w):
-                xtw[at] += np.outer(vals, user)
-            wtw += w.T @ w
-        touched = np.flatnonzero(xtw.any(axis=1))
-        # Rows of W'W travel under negative positions.
-        part = pd.DataFrame(np.vstack([xtw[touched], wtw]), columns=names)
-        part.insert(0, "at", np.concatenate([touched, -1 - np.arange(r)]))
-        yield part
-
-    parts = rows.mapInPandas(sums, "at long, " + ", ".join(f"{name} double" for name in names))
-    total = parts.groupBy("at").agg(*[F.sum(name).alias(name) for name in names]).toPandas()
+        for keys, vals, lengths in parts:
+            cols = np.searchsorted(item_ids, keys)
+            rhs = _times(cols, vals, lengths, hh)
+            w = _descended(np.zeros_like(rhs), gram, rhs)
+            _add_transposed(out, cols, vals, lengths, w)
+            out[n:] += w.T @ w
+
+    total = _summed(rows, (n + r, r), add)
     shared.destroy()
-    at, values = total["at"].to_numpy(dtype=np.int64), total[names].to_numpy(dtype=np.float64)
-    xtw, wtw = np.zeros_like(h), np.zeros((r, r))
-    xtw[at[at >= 0]] = values[at >= 0]
-    wtw[-1 - at[at < 0]] = values[at < 0]
-    return xtw, wtw
+    return total[:n], total[n:]
 
 
 def fit_nmf(
@@ -280,7 +295,10 @@ def fit_nmf(
     h_pdf = start.where(F.col("side") == "item").select("id", "features").toPandas().sort_values("id")
     ids = h_pdf["id"].to_numpy(dtype=np.int64)
     h = np.array([np.asarray(f, dtype=np.float64) for f in h_pdf["features"]]) if len(ids) else np.zeros((0, RANK))
-    rows = user_rows(x).select("user_id", "keys", "vals").checkpoint()
+    # Every sweep runs all tasks, so that their number suits the cores.
+    cores = spark.sparkContext.defaultParallelism
+    tasks = cores * max(1, -(-x.count() // (cores * TASK_RATINGS)))
+    rows = user_rows(x).select("user_id", "keys", "vals").repartition(tasks).checkpoint()
     squares = rows.select(F.sum(F.aggregate("vals", F.lit(0.0), lambda acc, v: acc + v * v))).first()[0] or 0.0
 
     history: list[tuple[float, float]] = []
@@ -301,9 +319,7 @@ def fit_nmf(
         history.append((objective, violation / first if first else 0.0))
         if violation <= tol * first:
             break
-        lower = h.copy()
-        for _ in range(ITEM_SWEEPS):
-            _cd_sweep(lower, gram, xtw)
+        lower = _descended(h, gram, xtw, ITEM_SWEEPS)
         stepped_out = len(history) > 1
         h = np.maximum(0.0, lower + push * (lower - reached)) if stepped_out else lower
         reached = lower
